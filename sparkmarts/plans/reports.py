@@ -59,7 +59,7 @@ def category_share(perf: DataFrame) -> DataFrame:
     return perf.select(
         "category",
         "net_revenue",
-        (ratio_or_zero(F.col("net_revenue"), grand) * F.lit(100.0)).alias("pct_of_total"),
+        ratio_or_zero(F.col("net_revenue") * F.lit(100), grand).alias("pct_of_total"),
         ratio.alias("ratio_to_top"),
         bar_length(ratio, CATEGORY_BAR_WIDTH).alias("bar_length"),
     )
