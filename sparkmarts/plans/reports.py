@@ -93,17 +93,19 @@ def daily_trend_vs_peak(trend: DataFrame) -> DataFrame:
     )
 
 
-CUSTOMER_RANKING = [
-    F.desc_nulls_last("lifetime_spend"),
-    F.asc_nulls_last("customer_id"),
-    F.asc_nulls_last("email"),
-    F.asc_nulls_last("country"),
-]
+def customer_ranking() -> list:
+    """Highest spend first; customer id, email and country break ties."""
+    return [
+        F.desc_nulls_last("lifetime_spend"),
+        F.asc_nulls_last("customer_id"),
+        F.asc_nulls_last("email"),
+        F.asc_nulls_last("country"),
+    ]
 
 
 def top_customers(dim: DataFrame, limit: int = 5) -> DataFrame:
     """The ``limit`` customers with the highest completed spend, ranked."""
-    ranked = top_n(dim, limit, CUSTOMER_RANKING)
+    ranked = top_n(dim, limit, customer_ranking())
     return ranked.select(
         F.col("rank").cast("int").alias("rank"),
         "customer_id",
