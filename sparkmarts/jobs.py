@@ -316,6 +316,12 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.refresh_warehouse(spark, source_dir, DATASET_NOW, ws.path("warehouse"))
 
 
+def daily_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled daily build; see ``plans.pipeline.daily_build``."""
+    ws = Workspace.for_run(spark, "daily_build")
+    return pipeline.daily_build(spark, source_dir, DATASET_NOW, ws.path("warehouse"), ws.database(spark))
+
+
 def run_elt(spark: SparkSession, source_dir: str) -> DataFrame:
     """The direct build without checks; see ``plans.pipeline.run_elt``."""
     ws = Workspace.for_run(spark, "run_elt")
@@ -402,11 +408,8 @@ def orders_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _monthly_replay(spark: SparkSession, source_dir: str, ws: Workspace) -> DataFrame:
     table = f"{ws.database(spark)}.fct_orders_incremental"
-    rows = _orders_landed(spark, source_dir)
-    result = None
-    for cutoff in incremental.monthly_cutoffs(REPLAY_FIRST_CUTOFF, REPLAY_LAST_CUTOFF):
-        result = incremental.run_incremental(spark, table, incremental.landed_before(rows, cutoff), ws.path("tables"))
-    return result
+    cutoffs = incremental.monthly_cutoffs(REPLAY_FIRST_CUTOFF, REPLAY_LAST_CUTOFF)
+    return incremental.replay_runs(spark, table, _orders_landed(spark, source_dir), cutoffs, ws.path("tables"))
 
 
 def orders_incremental_monthly_replay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -440,6 +443,12 @@ def _history(spark: SparkSession, source_dir: str, runs: int | None = None) -> D
     return customer_history.build_history(spark, table, extracts, ws.path("tables"), runs)
 
 
+def _history_in_one_pass(spark: SparkSession, source_dir: str) -> DataFrame:
+    # The snapshot history as an input: the same rows as the persisted runs,
+    # built by one window pass over all extracts.
+    return customer_history.history_from_extracts(read_raw(spark, source_dir, "customer_extracts"))
+
+
 def customers_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 2 customer history over every monthly extract."""
     return _history(spark, source_dir)
@@ -452,13 +461,13 @@ def scd2_snapshot_step(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def point_in_time_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order with its customer's country at the order time."""
-    joined = customer_history.country_at_order(_orders(spark, source_dir), _history(spark, source_dir))
+    joined = customer_history.country_at_order(_orders(spark, source_dir), _history_in_one_pass(spark, source_dir))
     return joined.select("order_id", "customer_id", "order_date", "country_at_order")
 
 
 def revenue_by_country_at_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and completed revenue by country at order time."""
-    joined = customer_history.country_at_order(_orders(spark, source_dir), _history(spark, source_dir))
+    joined = customer_history.country_at_order(_orders(spark, source_dir), _history_in_one_pass(spark, source_dir))
     return customer_history.revenue_by_country_at_order(joined)
 
 

@@ -89,6 +89,35 @@ def scd2_snapshot(
     return closed.unionByName(closed_now).unionByName(open_after)
 
 
+def scd2_from_snapshots(
+    snapshots: DataFrame, keys: Sequence[str], watched: Sequence[str], ts_col: str
+) -> DataFrame:
+    """The whole history from a series of snapshots (one row per key and
+    ``ts_col``) in one pass, equal to applying them one by one with
+    ``scd2_snapshot``: a version opens at a key's first row and wherever a
+    watched column differs from the key's previous row (keys missing from a
+    snapshot stay open, so only present rows are compared); it closes where
+    the next version opens.
+
+    One shuffle on the key and one sort per key; both windows share them.  A
+    key has at most one row per snapshot, which bounds each sort.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(ts_col)
+    first = F.row_number().over(w) == 1
+    changed = first
+    for c in watched:
+        changed = changed | ~F.lag(c).over(w).eqNullSafe(F.col(c))
+    versions = snapshots.withColumn("_opens", changed).where("_opens").drop("_opens")
+    attrs = [c for c in snapshots.columns if c not in keys and c != ts_col]
+    return versions.select(
+        *keys,
+        *attrs,
+        F.col(ts_col).alias(VALID_FROM),
+        F.lead(ts_col).over(w).alias(VALID_TO),
+    )
+
+
 def point_in_time_join(
     facts: DataFrame,
     history: DataFrame,

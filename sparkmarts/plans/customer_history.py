@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.scalars import completed_only, total
-from sparkmarts.operators.history import VALID_FROM, point_in_time_join, scd2_snapshot
+from sparkmarts.operators.history import VALID_FROM, point_in_time_join, scd2_from_snapshots, scd2_snapshot
 from sparkmarts.operators.latest import one_row_per_key
 from sparkmarts.plans.staging import stg_customer_extract
 from sparkmarts.sources.catalog import publish_table
@@ -35,17 +35,27 @@ def snapshot_run(spark: SparkSession, table: str, extracts: DataFrame, at, locat
     """Applies the extract taken at ``at`` to history table ``table`` and
     publishes the new history.  Rerunning an extract changes nothing."""
     history = spark.table(table) if spark.catalog.tableExists(table) else None
+    as_of = F.lit(at).cast("timestamp_ntz")
     if history is not None:
-        newest = history.agg(F.max(VALID_FROM)).collect()[0][0]
-        if newest is not None and newest > _as_naive(at):
-            raise ValueError(f"extract at {at} is older than the history (latest version {newest})")
+        # A run may not open or close versions before the newest version it
+        # builds on.  The guard is part of every new time stamp, so it costs
+        # no extra pass and fires only when the run actually changes a key.
+        newest = history.select(F.max(VALID_FROM)).scalar()
+        as_of = F.when(
+            newest.isNull() | (as_of >= newest), as_of
+        ).otherwise(F.raise_error(F.lit(f"extract at {at} is older than the history")))
     current = staged_extract(extracts, at)
-    new = scd2_snapshot(history, current, KEY, WATCHED, F.lit(at).cast("timestamp_ntz"))
+    new = scd2_snapshot(history, current, KEY, WATCHED, as_of)
     return publish_table(new.select(*HISTORY_COLUMNS), table, location_root)
 
 
-def _as_naive(at):
-    return at.replace(tzinfo=None) if hasattr(at, "replace") else at
+def history_from_extracts(extracts: DataFrame) -> DataFrame:
+    """The same history as applying every extract in turn, built in one pass:
+    a version starts where a customer's watched values differ from its
+    previous extract row.  Used where the history is only an input."""
+    staged = stg_customer_extract(extracts)
+    rows = one_row_per_key(staged, [*KEY, "extracted_at"])
+    return scd2_from_snapshots(rows, KEY, WATCHED, "extracted_at").select(*HISTORY_COLUMNS)
 
 
 def build_history(

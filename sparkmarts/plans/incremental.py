@@ -53,6 +53,37 @@ def run_incremental(
     return publish_table(next_version(target, batch), table, location_root)
 
 
+def landed_between(staged_landed: DataFrame, start: str | None, end: str) -> DataFrame:
+    """Rows landed in ``[start, end)`` (all before ``end`` when ``start`` is
+    None); both bounds are pushed into the Parquet scan."""
+    rows = landed_before(staged_landed, end)
+    if start is not None:
+        rows = rows.where(F.col("landed_at") >= F.lit(start).cast("timestamp_ntz"))
+    return rows
+
+
+def replay_runs(spark: SparkSession, table: str, staged_landed: DataFrame, cutoffs: list[str], location_root: str) -> DataFrame:
+    """Runs the incremental load once per cutoff, persisting the table after
+    each run, and returns the final table.
+
+    Run k sees every row landed before its cutoff, but it reads only the rows
+    that landed since the previous cutoff.  That is exact: an order without a
+    new landing keeps the row the previous run saw, whose order_date is at
+    most the table's high-water mark (it was either loaded, raising the mark
+    to at least its date, or skipped for being at or below an earlier mark),
+    so the strict comparison can never pick it; and for an order that did
+    land again, its newest landing lies in the new slice.  Each run therefore
+    costs the size of one slice, not of the whole history.
+    """
+    result = None
+    previous = None
+    for cutoff in cutoffs:
+        rows = landed_between(staged_landed, previous, cutoff)
+        result = run_incremental(spark, table, rows, location_root)
+        previous = cutoff
+    return result
+
+
 def monthly_cutoffs(first: str, last: str) -> list[str]:
     """First days of each month from ``first`` to ``last`` inclusive."""
     y, m = int(first[:4]), int(first[5:7])

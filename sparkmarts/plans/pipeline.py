@@ -55,6 +55,31 @@ def _failures(spark: SparkSession, relations: dict[str, DataFrame], now: str) ->
     return {(r["relation"], r["check_name"]): r["failures"] for r in rows}
 
 
+def checked_marts(
+    spark: SparkSession, staged: dict[str, DataFrame], now: str, location_root: str
+) -> tuple[dict[tuple[str, str], int], bool]:
+    """Runs the staging assertions; when all pass, writes the marts to new
+    version folders, runs their assertions on the written rows and switches
+    the catalog to them only when those pass too.  Returns the failure count
+    of every assertion that ran and whether the marts were published."""
+    results = _failures(spark, staged, now)
+    if any(v != 0 for v in results.values()):
+        return results, False
+    ensure_database(spark, "marts", location_root)
+    written = {}
+    for rel, df in build_marts(staged).items():
+        path = new_version_path(location_root, MART_TABLES[rel])
+        df.write.mode("errorifexists").parquet(path)
+        written[rel] = (path, spark.read.schema(df.schema).parquet(path), df.schema)
+    mart_results = _failures(spark, {rel: w[1] for rel, w in written.items()}, now)
+    results.update(mart_results)
+    if any(v != 0 for v in mart_results.values()):
+        return results, False
+    for rel, (path, _, schema) in written.items():
+        switch_table(spark, MART_TABLES[rel], path, schema)
+    return results, True
+
+
 def refresh_warehouse(spark: SparkSession, source_dir: str, now: str, location_root: str) -> DataFrame:
     """Stages, checks staging, builds and checks the marts, and publishes the
     marts only when every assertion passed.
@@ -67,21 +92,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, now: str, location_r
     were published.
     """
     staged = stage_views(spark, source_dir)
-    results = _failures(spark, staged, now)
-    published = False
-    if all(v == 0 for v in results.values()):
-        ensure_database(spark, "marts", location_root)
-        written = {}
-        for rel, df in build_marts(staged).items():
-            path = new_version_path(location_root, MART_TABLES[rel])
-            df.write.mode("errorifexists").parquet(path)
-            written[rel] = (path, spark.read.schema(df.schema).parquet(path), df.schema)
-        mart_results = _failures(spark, {rel: w[1] for rel, w in written.items()}, now)
-        results.update(mart_results)
-        if all(v == 0 for v in mart_results.values()):
-            for rel, (path, _, schema) in written.items():
-                switch_table(spark, MART_TABLES[rel], path, schema)
-            published = True
+    results, published = checked_marts(spark, staged, now, location_root)
     rows = []
     for rel in (*quality.STAGING, *quality.MARTS):
         for name in quality.declared_assertions(rel):
@@ -114,3 +125,80 @@ def run_elt(spark: SparkSession, source_dir: str, location_root: str, show_sampl
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+DAILY_BUILD_SCHEMA = T.StructType(
+    [
+        T.StructField("step", T.IntegerType()),
+        T.StructField("relation", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("failed_assertions", T.LongType()),
+    ]
+)
+
+
+def daily_build(
+    spark: SparkSession,
+    source_dir: str,
+    now: str,
+    location_root: str,
+    database: str,
+) -> DataFrame:
+    """The scheduled daily build, in dependency order: staging views and
+    their assertions; the marts, built, checked and published only when
+    staging and their own assertions pass; the incremental orders table (one
+    run over everything landed so far); the customer history (every extract
+    newer than the stored history); and the change-log current-state view.
+    The incremental table and the history read the raw sources, so a failed
+    staging assertion does not hold them back.
+
+    Returns one row per step: the relation, its kind, whether it was built,
+    published or skipped, its row count, and how many of its declared
+    assertions failed (NULL where none ran).
+    """
+    from sparkmarts.plans import cdc, customer_history, incremental
+
+    staged = stage_views(spark, source_dir)
+    results, published = checked_marts(spark, staged, now, location_root)
+
+    def failed(rel: str):
+        ran = [v for (r, _), v in results.items() if r == rel]
+        return sum(1 for v in ran if v) if ran else None
+
+    steps: list[tuple] = []
+    for rel, df in staged.items():
+        steps.append((rel, "view", "built", df, failed(rel)))
+    for rel, name in MART_TABLES.items():
+        if published:
+            steps.append((rel, "table", "published", spark.table(name), failed(rel)))
+        else:
+            steps.append((rel, "table", "skipped", None, failed(rel)))
+    orders_table = f"{database}.fct_orders_incremental"
+    landed = staging.stg_orders_landed(read_raw(spark, source_dir, "shop_orders"))
+    steps.append(("fct_orders_incremental", "table", "built",
+                  incremental.run_incremental(spark, orders_table, landed, location_root), None))
+    history_table = f"{database}.customers_snapshot"
+    extracts = read_raw(spark, source_dir, "customer_extracts")
+    stored = spark.table(history_table) if spark.catalog.tableExists(history_table) else None
+    if stored is None:
+        # First build: backfill every extract in one pass (the same rows as
+        # applying them one by one).
+        history = publish_table(customer_history.history_from_extracts(extracts), history_table, location_root)
+    else:
+        newest = stored.agg(F.max("valid_from")).first()[0]
+        history = stored
+        for at in customer_history.extract_times(extracts):
+            if newest is None or at > newest:
+                history = customer_history.snapshot_run(spark, history_table, extracts, at, location_root)
+    steps.append(("customers_snapshot", "table", "built", history, None))
+    log = read_raw(spark, source_dir, "order_change_log")
+    steps.append(("stg_orders_cdc_current", "view", "built",
+                  publish_view(cdc.cdc_current_state(log), "stg_orders_cdc_current"), None))
+
+    counted = [
+        (i + 1, rel, kind, outcome, df.count() if df is not None else None, fails)
+        for i, (rel, kind, outcome, df, fails) in enumerate(steps)
+    ]
+    return spark.createDataFrame(counted, DAILY_BUILD_SCHEMA)

@@ -11,7 +11,7 @@ from sparkmarts.operators.history import history_problems, point_in_time_join, s
 from sparkmarts.operators.latest import one_row_per_key
 from sparkmarts.operators.merge import incremental_rows, sync_columns, upsert
 from sparkmarts.plans import cdc, incremental, staging
-from sparkmarts.plans.customer_history import build_history, snapshot_run
+from sparkmarts.plans.customer_history import build_history, history_from_extracts, snapshot_run
 from sparkmarts.sources.schemas import CUSTOMER_EXTRACTS, ORDER_CHANGE_LOG, SHOP_ORDERS
 from sparkmarts.streaming.cdc_stream import run_cdc_stream
 from sparkmarts.streaming.incremental_stream import run_incremental_stream
@@ -185,8 +185,10 @@ def test_snapshot_runs(spark, scratch):
     assert history_problems(hist, ["customer_id"]).count() == 0
     rerun = snapshot_run(spark, table, extracts, EXTRACT_2, ws.path("t"))
     assert rows_of(rerun) == sorted(map(tuple, rows), key=repr)
-    with pytest.raises(ValueError):
+    with pytest.raises(Exception, match="older than the history"):
         snapshot_run(spark, table, extracts, EXTRACT_1, ws.path("t"))
+    one_pass = history_from_extracts(extracts)
+    assert rows_of(one_pass) == sorted(map(tuple, rows), key=repr)
 
 
 def test_point_in_time_takes_new_version_at_change_time(spark):
