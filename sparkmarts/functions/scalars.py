@@ -84,3 +84,10 @@ def ratio_or_zero(numerator: str | Column, denominator: str | Column) -> Column:
 def bar_length(ratio: str | Column, width: int) -> Column:
     """Number of bar cells for a non-negative ratio: floor(ratio * width)."""
     return F.floor(col(ratio) * F.lit(float(width))).cast("bigint")
+
+
+def epoch_millis(c: str | Column) -> Column:
+    """Zone-less ISO text or ``timestamp_ntz`` as epoch milliseconds, reading
+    the wall time as UTC (independent of the session time zone)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MILLISECOND", epoch, col(c).cast("timestamp_ntz"))

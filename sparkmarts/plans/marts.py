@@ -103,16 +103,12 @@ def approx_category_orders(orders: DataFrame, items: DataFrame, lg_k: int = SKET
 def _distinct_lines(items: DataFrame, *cols: str) -> DataFrame:
     """Lines with exact repeats collapsed to one row per order_item_id.
 
-    The rows are hash-partitioned on order_id once; collapsing by
-    (order_id, order_item_id) and the later per-order sums both reuse that
-    partitioning, so there is a single shuffle."""
+    Collapsing shuffles on (order_id, order_item_id) after a map-side partial
+    pass, so even an order with a huge number of lines spreads over many
+    tasks; the per-order sums that follow combine map-side again and shuffle
+    only one partial row per order and task."""
     keep = ["order_id", "order_item_id", *cols]
-    return (
-        items.select(*keep)
-        .repartition("order_id")
-        .groupBy("order_id", "order_item_id")
-        .agg(*[F.first(c).alias(c) for c in cols])
-    )
+    return items.select(*keep).groupBy("order_id", "order_item_id").agg(*[F.first(c).alias(c) for c in cols])
 
 
 def order_totals(items: DataFrame) -> DataFrame:
@@ -130,10 +126,8 @@ def order_totals(items: DataFrame) -> DataFrame:
 def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct (order_id, total_amount) pairs whose amount differs from the
     sum of the order's distinct line subtotals (NULL subtotals as 0, no lines
-    as 0.00).  Orphan lines are ignored.
-
-    Both sides are hash-partitioned on order_id before their de-duplication,
-    so the join needs no further shuffle."""
+    as 0.00).  Orphan lines are ignored.  Both sides are reduced to at most a
+    few rows per order before they meet in the join."""
     lines = _distinct_lines(items, "subtotal")
     line_totals = lines.groupBy("order_id").agg(
         total(F.sum(F.coalesce("subtotal", F.lit(0)))).alias("line_total")
@@ -141,7 +135,6 @@ def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame
     stated = (
         orders.where(F.col("total_amount").isNotNull())
         .select("order_id", "total_amount")
-        .repartition("order_id")
         .distinct()
     )
     joined = stated.join(line_totals, "order_id", "left").withColumn(

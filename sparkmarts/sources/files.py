@@ -68,3 +68,20 @@ def read_lake(spark: SparkSession, root: str, schema: T.StructType = SHOP_ORDERS
     become columns (``month`` as its zero-padded text)."""
     full = T.StructType(list(schema.fields) + list(LAKE_PARTITIONS.fields))
     return spark.read.schema(full).option("basePath", root).parquet(root)
+
+
+def read_lake_month(
+    spark: SparkSession, root: str, year: int, month: int, schema: T.StructType = SHOP_ORDERS
+) -> DataFrame:
+    """One month of the lake.  The filter is on the folder columns only, so
+    Spark lists and opens nothing but that month's folder."""
+    lake = read_lake(spark, root, schema)
+    return lake.where((F.col("year") == year) & (F.col("month").cast("int") == month))
+
+
+def write_sorted(df: DataFrame, path: str, sort_col: str) -> None:
+    """Replaces a flat dataset with rows in ``sort_col`` order across and
+    within files (a range shuffle, then a per-task sort), as a change log is
+    stored in event-time order.  Each file then covers a narrow range of
+    ``sort_col``, so later time filters skip most files by their statistics."""
+    df.repartitionByRange(sort_col).sortWithinPartitions(sort_col).write.mode("overwrite").parquet(path)

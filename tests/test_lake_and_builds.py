@@ -140,3 +140,31 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, tiny_dir):
     assert "PushedFilters" in _plan(inc)
     scan = staging.stg_orders(read_raw(spark, tiny_dir, "shop_orders")).select("order_id")
     assert "ReadSchema: struct<order_id:bigint>" in _plan(scan)
+
+
+def test_epoch_millis_reads_wall_time_as_utc(spark, tiny_dir):
+    from sparkmarts.functions.scalars import epoch_millis
+
+    log = read_raw(spark, tiny_dir, "order_change_log")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert log.where(epoch_millis("event_timestamp") != F.col("ts_ms")).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_sorted_write_and_month_read(spark, tiny_dir, scratch):
+    from sparkmarts.sources.files import read_lake_month, write_sorted
+
+    log = read_raw(spark, tiny_dir, "order_change_log")
+    path = os.path.join(scratch, "log")
+    write_sorted(log, path, "ts_ms")
+    files = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
+    ranges = [spark.read.parquet(os.path.join(path, f)).agg(F.min("ts_ms"), F.max("ts_ms")).first() for f in files]
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    assert spark.read.parquet(path).count() == log.count()
+    root = os.path.join(scratch, "lake")
+    write_lake(read_raw(spark, tiny_dir, "shop_orders"), root)
+    month = read_lake_month(spark, root, 2026, 3)
+    assert month.count() == read_raw(spark, tiny_dir, "shop_orders").where(F.col("order_date").startswith("2026-03")).count()
