@@ -419,9 +419,11 @@ def orders_incremental_monthly_replay(spark: SparkSession, source_dir: str) -> D
 
 def incremental_gap_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders the monthly incremental load lost or left stale."""
-    replayed = _monthly_replay(spark, source_dir, Workspace.for_run(spark, "orders_replay"))
-    full = incremental.full_reload(_orders_landed(spark, source_dir))
-    return incremental.gap_audit(full, replayed)
+    # The replay's final table, computed in one plan rather than by 19
+    # persisted runs (the same rows; see incremental.replay_in_one_pass).
+    rows = _orders_landed(spark, source_dir)
+    replayed = incremental.replay_in_one_pass(rows, incremental.monthly_cutoffs(REPLAY_FIRST_CUTOFF, REPLAY_LAST_CUTOFF))
+    return incremental.gap_audit(incremental.full_reload(rows), replayed)
 
 
 def incremental_load_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -473,7 +475,7 @@ def revenue_by_country_at_order(spark: SparkSession, source_dir: str) -> DataFra
 
 def history_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers whose history breaks the open-version or overlap rule."""
-    return history_problems(_history(spark, source_dir), customer_history.KEY)
+    return history_problems(_history_in_one_pass(spark, source_dir), customer_history.KEY)
 
 
 # ---------------------------------------------------------------- exports

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.operators.latest import latest_per_key
-from sparkmarts.operators.merge import incremental_rows, sync_columns, upsert
+from sparkmarts.operators.merge import EPOCH, incremental_rows, sync_columns, upsert
 from sparkmarts.plans.staging import STG_ORDERS_COLUMNS
 from sparkmarts.sources.catalog import publish_table
 
@@ -84,6 +84,40 @@ def replay_runs(spark: SparkSession, table: str, staged_landed: DataFrame, cutof
     return result
 
 
+def replay_in_one_pass(staged_landed: DataFrame, cutoffs: list[str]) -> DataFrame:
+    """The table ``replay_runs`` ends with, computed in one plan.
+
+    Each row belongs to the run whose slice it landed in (run 1 takes
+    everything before the first cutoff; rows at or after the last cutoff are
+    never seen).  Per order and run only the slice's latest landing matters
+    (see ``replay_runs``).  The table's mark after run k is the running
+    maximum of the slices' greatest order_date, because a run picks exactly
+    the rows above the previous mark and upserts never lower the maximum.  A
+    slice row is picked when its order_date exceeds the mark before its run,
+    and the last run that picked an order decides its row.
+
+    The per-run marks form a table with one row per cutoff, a size fixed by
+    the parameters; everything else is keyed aggregation on order_id.
+    """
+    from pyspark.sql import Window
+
+    bounds = [F.lit(c).cast("timestamp_ntz") for c in cutoffs]
+    run = F.lit(1)
+    for b in bounds:
+        run = run + F.when(F.col("landed_at") >= b, 1).otherwise(0)
+    rows = staged_landed.withColumn("_run", run).where(F.col("_run") <= len(cutoffs))
+    slice_latest = latest_per_key(rows, ["order_id", "_run"], ["landed_at"])
+    per_run = slice_latest.groupBy("_run").agg(F.max("order_date").alias("_slice_max"))
+    before = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_run.select("_run", F.max("_slice_max").over(before).alias("_mark_before"))
+    floor = F.lit(EPOCH).cast("timestamp_ntz")
+    picked = slice_latest.join(F.broadcast(marks), "_run", "left").where(
+        (F.col("_run") == 1) | (F.col("order_date") > F.coalesce(F.col("_mark_before"), floor))
+    )
+    last = latest_per_key(picked.select(*STG_ORDERS_COLUMNS, "_run"), KEY, ["_run"])
+    return last.select(*STG_ORDERS_COLUMNS)
+
+
 def monthly_cutoffs(first: str, last: str) -> list[str]:
     """First days of each month from ``first`` to ``last`` inclusive."""
     y, m = int(first[:4]), int(first[5:7])

@@ -224,3 +224,17 @@ def test_scd2_first_run_and_conflicting_rows(spark):
     bad = spark.createDataFrame([(1, "a"), (1, "b")], "customer_id bigint, country string")
     with pytest.raises(Exception):
         one_row_per_key(bad, ["customer_id"]).collect()
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_replay_in_one_pass_equals_persisted_runs(spark, scratch, table_set):
+    import os
+
+    from sparkmarts.sources.files import read_raw
+    from tests.conftest import data_root
+
+    rows = staging.stg_orders_landed(read_raw(spark, os.path.join(data_root(), table_set), "shop_orders"))
+    cutoffs = incremental.monthly_cutoffs("2025-02-01", "2026-08-01")
+    ws = Workspace(scratch)
+    runs = incremental.replay_runs(spark, f"{ws.database(spark)}.replay", rows, cutoffs, ws.path("t"))
+    assert rows_of(incremental.replay_in_one_pass(rows, cutoffs)) == rows_of(runs)
