@@ -369,16 +369,17 @@ def incremental_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The initial load merged with the later batch, published to a new
-    location before readers switch to it."""
+    """The initial load merged with the later batch.  The merged months are
+    written to new folders before readers switch to them."""
     ws = Workspace.for_run(spark, "upsert_orders")
     rows = _orders_landed(spark, source_dir)
     split = F.lit(SECOND_LOAD_FROM).cast("timestamp_ntz")
     target = incremental.latest_landing(rows.where(F.col("landed_at") < split))
     batch = incremental.latest_landing(rows.where(F.col("landed_at") >= split))
     cols = staging.STG_ORDERS_COLUMNS
-    merged = upsert(target.select(*cols), batch.select(*cols), incremental.KEY)
-    return publish_table(merged, f"{ws.database(spark)}.orders", ws.path("tables"))
+    store = incremental.orders_table(spark, f"{ws.database(spark)}.orders", ws.path("tables"))
+    store.replace(target.select(*cols))
+    return store.merge(batch.select(*cols), lambda rows, increment: upsert(rows, increment, incremental.KEY))
 
 
 def sync_columns(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """The incremental orders table: a keyed copy of the landing table, loaded by
 a high-water mark on order_date and merged by order_id.
 
-Each run reads the stored table, computes its next version as one plan
-(mark as a scalar subquery, anti join, union) and publishes it to a new
-location before switching readers, so a failed run leaves the previous
-version in place and a rerun starts from it.
+The table is stored partitioned by order month.  A run reads the mark from
+the newest month alone, writes the picked rows once, and rewrites only the
+months they land in or move out of; every other month keeps its files.  New
+versions go to fresh folders before readers switch, so a failed run leaves
+the table as it was and a rerun starts from it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from sparkmarts.operators.latest import latest_per_key
 from sparkmarts.operators.merge import EPOCH, incremental_rows, sync_columns, upsert
 from sparkmarts.plans.staging import STG_ORDERS_COLUMNS
-from sparkmarts.sources.catalog import publish_table
+from sparkmarts.sources.partitioned import PartitionedTable
 
 KEY = ["order_id"]
 
@@ -43,14 +44,33 @@ def next_version(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return upsert(sync_columns(target, picked.schema), picked, KEY)
 
 
+def orders_table(spark: SparkSession, table: str, location_root: str) -> PartitionedTable:
+    """The keyed orders table ``table``, partitioned by order month."""
+    return PartitionedTable(spark, table, location_root, F.date_format("order_date", "yyyy-MM"), KEY)
+
+
+def _same_columns(a: DataFrame, b: DataFrame) -> bool:
+    return [(f.name, f.dataType) for f in a.schema.fields] == [(f.name, f.dataType) for f in b.schema.fields]
+
+
 def run_incremental(
     spark: SparkSession, table: str, staged_landed: DataFrame, location_root: str
 ) -> DataFrame:
     """One incremental run into catalog table ``table``: reduce the visible
-    rows to the latest landing per order, pick and merge, publish."""
-    batch = latest_landing(staged_landed)
-    target = spark.table(table) if spark.catalog.tableExists(table) else None
-    return publish_table(next_version(target, batch), table, location_root)
+    rows to the latest landing per order, pick the rows after the mark and
+    merge them by order_id, rewriting only the months they touch.  With no
+    table yet every row is loaded; when the batch schema differs from the
+    stored one, the stored rows are brought to it and the table is rewritten
+    once."""
+    store = orders_table(spark, table, location_root)
+    batch = latest_landing(staged_landed).select(*STG_ORDERS_COLUMNS)
+    if not store.exists():
+        return store.replace(batch)
+    stored = store.read()
+    if not _same_columns(stored, batch):
+        return store.replace(next_version(stored, batch))
+    picked = incremental_rows(batch, store.newest_partition(), "order_date")
+    return store.merge(picked, lambda rows, increment: upsert(rows, increment, KEY))
 
 
 def landed_between(staged_landed: DataFrame, start: str | None, end: str) -> DataFrame:

@@ -238,3 +238,32 @@ def test_replay_in_one_pass_equals_persisted_runs(spark, scratch, table_set):
     ws = Workspace(scratch)
     runs = incremental.replay_runs(spark, f"{ws.database(spark)}.replay", rows, cutoffs, ws.path("t"))
     assert rows_of(incremental.replay_in_one_pass(rows, cutoffs)) == rows_of(runs)
+
+
+def test_partitioned_merge_rewrites_only_touched_months(spark, scratch):
+    from sparkmarts.sources.partitioned import PartitionedTable
+
+    ws = Workspace(scratch)
+    schema = "order_id bigint, order_date timestamp_ntz, status string"
+    store = PartitionedTable(
+        spark, f"{ws.database(spark)}.orders", ws.path("t"), F.date_format("order_date", "yyyy-MM"), ["order_id"]
+    )
+    store.replace(spark.createDataFrame(
+        [(1, dt.datetime(2026, 1, 5), "a"), (2, dt.datetime(2026, 2, 5), "b"), (3, dt.datetime(2026, 3, 5), "c")],
+        schema))
+
+    def locations():
+        rows = spark.sql(f"SHOW TABLE EXTENDED IN {ws.database(spark)} LIKE 'orders' PARTITION (_part='2026-01')")
+        return rows.first()["information"]
+
+    january = locations()
+    # Order 2 moves from February to March; order 4 is new in March.
+    batch = spark.createDataFrame([(2, dt.datetime(2026, 3, 9), "B"), (4, dt.datetime(2026, 3, 10), "d")], schema)
+    merged = store.merge(batch, lambda rows, inc: upsert(rows, inc, ["order_id"]))
+    assert rows_of(merged) == [
+        (1, dt.datetime(2026, 1, 5), "a"), (2, dt.datetime(2026, 3, 9), "B"),
+        (3, dt.datetime(2026, 3, 5), "c"), (4, dt.datetime(2026, 3, 10), "d"),
+    ]
+    assert sorted(store.partitions()) == ["2026-01", "2026-03"]
+    assert locations() == january
+    assert store.newest_partition().count() == 3
