@@ -28,20 +28,22 @@ def scd2_step(
     keys: Sequence[str],
     watched: Sequence[str],
     as_of: Column,
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """One snapshot run against the open versions only.
 
     ``current`` is the source as of ``as_of`` with one row per key.  Returns
-    ``(closed_now, open_after)``: versions this run closes (``valid_to`` set to
-    ``as_of``) and the complete set of open versions after the run.  A key new
-    to the history opens a version; a key whose open version differs in a
-    watched column (NULL equals NULL, NULL versus a value is a change) has it
-    closed and a new one opened; unchanged keys and keys absent from
-    ``current`` keep their open version.  Rerunning the same ``current`` changes
-    nothing.
-
-    Work per run is proportional to the open versions plus the source, not to
-    the whole history: closed versions are never read again.
+    the versions this run closes (``valid_to`` set to ``as_of``) together with
+    the complete set of open versions after the run (``valid_to`` NULL).  A
+    key new to the history opens a version; a key whose open version differs
+    in a watched column (NULL equals NULL, NULL versus a value is a change)
+    has it closed and a new one opened; unchanged keys and keys absent from
+    ``current`` keep their open version.  Rerunning the same ``current``
+    changes nothing.
+
+    One full outer join on the key; each joined row yields its closed and its
+    open version through one ``explode``, so the join and the source are
+    computed once.  Work per run is proportional to the open versions plus
+    the source, not to the whole history: closed versions are never read.
     """
     keys = list(keys)
     attrs = [c for c in current.columns if c not in keys]
@@ -52,19 +54,16 @@ def scd2_step(
     both = o_row.isNotNull() & c_row.isNotNull()
     changed = both & ~_same(o_row, c_row, watched)
     opens_new = c_row.isNotNull() & (o_row.isNull() | changed)
+    stamp = as_of.cast("timestamp_ntz")
+    no_end = F.lit(None).cast("timestamp_ntz")
 
-    closed_now = j.where(changed).select(
-        *keys,
-        *[o_row[a].alias(a) for a in attrs],
-        o_row[VALID_FROM].alias(VALID_FROM),
-        as_of.cast("timestamp_ntz").alias(VALID_TO),
-    )
-    new_version = F.struct(*[c_row[a].alias(a) for a in attrs], as_of.cast("timestamp_ntz").alias(VALID_FROM))
-    kept_version = F.struct(*[o_row[a].alias(a) for a in attrs], o_row[VALID_FROM].alias(VALID_FROM))
-    open_after = j.select(
-        *keys, F.when(opens_new, new_version).otherwise(kept_version).alias("_v")
-    ).select(*keys, "_v.*", F.lit(None).cast("timestamp_ntz").alias(VALID_TO))
-    return closed_now, open_after
+    def version(row: Column, start: Column, end: Column) -> Column:
+        return F.struct(*[row[a].alias(a) for a in attrs], start.alias(VALID_FROM), end.alias(VALID_TO))
+
+    closed = F.when(changed, version(o_row, o_row[VALID_FROM], stamp))
+    opened = F.when(opens_new, version(c_row, stamp, no_end)).otherwise(version(o_row, o_row[VALID_FROM], no_end))
+    rows = j.select(*keys, F.explode(F.array(closed, opened)).alias("_v"))
+    return rows.where(F.col("_v").isNotNull()).select(*keys, "_v.*")
 
 
 def scd2_snapshot(
@@ -85,8 +84,7 @@ def scd2_snapshot(
         )
     closed = history.where(F.col(VALID_TO).isNotNull())
     open_versions = history.where(F.col(VALID_TO).isNull()).drop(VALID_TO)
-    closed_now, open_after = scd2_step(open_versions, current, keys, watched, as_of)
-    return closed.unionByName(closed_now).unionByName(open_after)
+    return closed.unionByName(scd2_step(open_versions, current, keys, watched, as_of))
 
 
 def scd2_from_snapshots(

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.scalars import completed_only, total
-from sparkmarts.operators.history import VALID_FROM, point_in_time_join, scd2_from_snapshots, scd2_snapshot
+from sparkmarts.operators.history import (
+    VALID_FROM,
+    VALID_TO,
+    point_in_time_join,
+    scd2_from_snapshots,
+    scd2_snapshot,
+    scd2_step,
+)
 from sparkmarts.operators.latest import one_row_per_key
 from sparkmarts.plans.staging import stg_customer_extract
-from sparkmarts.sources.catalog import publish_table
+from sparkmarts.sources.partitioned import PART, PartitionedTable
 
 KEY = ["customer_id"]
 WATCHED = ["customer_name", "email", "country"]
+OPEN = "open"
 HISTORY_COLUMNS = ["customer_id", "customer_name", "email", "country", "created_at", "valid_from", "valid_to"]
 
 
@@ -31,22 +39,37 @@ def staged_extract(extracts: DataFrame, at) -> DataFrame:
     return one_row_per_key(staged, KEY)
 
 
+def history_table(spark: SparkSession, table: str, location_root: str) -> PartitionedTable:
+    """The history table ``table``: open versions in partition ``open``,
+    closed ones under the month they closed.  A snapshot run only changes the
+    open versions and adds closures in its own month, so it rewrites exactly
+    those two partitions; older closed versions are never read again."""
+    part = F.when(F.col(VALID_TO).isNull(), F.lit(OPEN)).otherwise(F.date_format(VALID_TO, "yyyy-MM"))
+    return PartitionedTable(spark, table, location_root, part, KEY)
+
+
 def snapshot_run(spark: SparkSession, table: str, extracts: DataFrame, at, location_root: str) -> DataFrame:
     """Applies the extract taken at ``at`` to history table ``table`` and
     publishes the new history.  Rerunning an extract changes nothing."""
-    history = spark.table(table) if spark.catalog.tableExists(table) else None
+    store = history_table(spark, table, location_root)
     as_of = F.lit(at).cast("timestamp_ntz")
-    if history is not None:
-        # A run may not open or close versions before the newest version it
-        # builds on.  The guard is part of every new time stamp, so it costs
-        # no extra pass and fires only when the run actually changes a key.
-        newest = history.select(F.max(VALID_FROM)).scalar()
-        as_of = F.when(
-            newest.isNull() | (as_of >= newest), as_of
-        ).otherwise(F.raise_error(F.lit(f"extract at {at} is older than the history")))
     current = staged_extract(extracts, at)
-    new = scd2_snapshot(history, current, KEY, WATCHED, as_of)
-    return publish_table(new.select(*HISTORY_COLUMNS), table, location_root)
+    if not store.exists():
+        return store.replace(scd2_snapshot(None, current, KEY, WATCHED, as_of).select(*HISTORY_COLUMNS))
+    stored = store.read_partitioned()
+    open_versions = stored.where(F.col(PART) == OPEN).drop(PART)
+    # A run may not open or close versions before the newest version it
+    # builds on (always an open one).  The guard is part of every new time
+    # stamp, so it costs no extra pass and fires only when a key changes.
+    newest = open_versions.select(F.max(VALID_FROM)).scalar()
+    as_of = F.when(newest.isNull() | (as_of >= newest), as_of).otherwise(
+        F.raise_error(F.lit(f"extract at {at} is older than the history"))
+    )
+    month = str(at)[:7]
+    closed_this_month = stored.where(F.col(PART) == month).drop(PART).select(*HISTORY_COLUMNS)
+    changed = scd2_step(open_versions.drop(VALID_TO), current, KEY, WATCHED, as_of)
+    contents = closed_this_month.unionByName(changed.select(*HISTORY_COLUMNS))
+    return store.rewrite(contents.withColumn(PART, store.partition), [OPEN, month])
 
 
 def history_from_extracts(extracts: DataFrame) -> DataFrame:

@@ -185,7 +185,8 @@ def daily_build(
     if stored is None:
         # First build: backfill every extract in one pass (the same rows as
         # applying them one by one).
-        history = publish_table(customer_history.history_from_extracts(extracts), history_table, location_root)
+        store = customer_history.history_table(spark, history_table, location_root)
+        history = store.replace(customer_history.history_from_extracts(extracts))
     else:
         newest = stored.agg(F.max("valid_from")).first()[0]
         history = stored

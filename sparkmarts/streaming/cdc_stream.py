@@ -4,7 +4,9 @@ A streaming aggregation keeps one state row per order (the latest event by
 ``ts_ms`` then ``event_id``) in the state store, so a late older event never
 replaces a newer one and a redelivered event changes nothing.  In update mode
 each micro-batch emits only the orders whose state changed; ``foreachBatch``
-merges those rows into the current-state table and publishes its next version.
+merges those rows into the current-state table, which is partitioned by the
+month of each order's last change: a batch rewrites only the recent months its
+orders move into or out of.
 The checkpoint records consumed files and state; after a stop the query
 resumes where it left off, and a replayed batch merges the same rows again,
 which leaves the table as it was.
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkmarts.operators.merge import upsert
 from sparkmarts.plans.cdc import EVENT_COLUMNS, EVENT_ORDER, current_state_columns
-from sparkmarts.sources.catalog import publish_table
+from sparkmarts.sources.partitioned import PartitionedTable
 from sparkmarts.sources.schemas import ORDER_CHANGE_LOG
 
 
@@ -44,12 +46,16 @@ def run_cdc_stream(
     """Consumes every change-log file available now into ``table`` and
     returns the table.  Call again later to pick up newer files."""
     changed = latest_events_stream(spark, source_path, max_files_per_trigger)
+    store = PartitionedTable(
+        spark, table, location_root, F.date_format("last_modified_at", "yyyy-MM"), ["order_id"]
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = current_state_columns(batch)
-        if spark.catalog.tableExists(table):
-            rows = upsert(spark.table(table), rows, ["order_id"])
-        publish_table(rows, table, location_root)
+        if store.exists():
+            store.merge(rows, lambda stored, increment: upsert(stored, increment, ["order_id"]))
+        else:
+            store.replace(rows)
 
     query = (
         changed.writeStream.outputMode("update")
@@ -59,4 +65,4 @@ def run_cdc_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.table(table)
+    return store.read()
