@@ -168,3 +168,18 @@ def test_sorted_write_and_month_read(spark, tiny_dir, scratch):
     write_lake(read_raw(spark, tiny_dir, "shop_orders"), root)
     month = read_lake_month(spark, root, 2026, 3)
     assert month.count() == read_raw(spark, tiny_dir, "shop_orders").where(F.col("order_date").startswith("2026-03")).count()
+
+
+def test_daily_build_steps_and_rerun(spark, tiny_dir, scratch):
+    ws = Workspace(scratch)
+    db = ws.database(spark)
+    first = pipeline.daily_build(spark, tiny_dir, jobs.DATASET_NOW, ws.path("w"), db).collect()
+    assert [r.relation for r in first] == [
+        "stg_customers", "stg_orders", "stg_order_items", "dim_customers", "fct_daily_sales",
+        "fct_orders_incremental", "customers_snapshot", "stg_orders_cdc_current",
+    ]
+    assert [r.outcome for r in first if r.relation in ("dim_customers", "fct_daily_sales")] == ["skipped", "skipped"]
+    history = {r.relation: r.row_count for r in first}["customers_snapshot"]
+    assert history == jobs.customers_snapshot(spark, tiny_dir).count()
+    again = pipeline.daily_build(spark, tiny_dir, jobs.DATASET_NOW, ws.path("w"), db).collect()
+    assert [(r.relation, r.row_count) for r in again] == [(r.relation, r.row_count) for r in first]
