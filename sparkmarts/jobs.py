@@ -457,6 +457,15 @@ def customers_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return _history(spark, source_dir)
 
 
+def customers_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuilds the customer history from all retained extracts in one pass
+    (for a new or lost history table) and publishes it partitioned like the
+    snapshot runs keep it.  Equal to applying the extracts one by one."""
+    ws = Workspace.for_run(spark, "customers_history_backfill")
+    store = customer_history.history_table(spark, f"{ws.database(spark)}.customers_snapshot", ws.path("tables"))
+    return store.replace(_history_in_one_pass(spark, source_dir))
+
+
 def scd2_snapshot_step(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history after the first two extracts."""
     return _history(spark, source_dir, runs=2)
