@@ -183,3 +183,18 @@ def test_daily_build_steps_and_rerun(spark, tiny_dir, scratch):
     assert history == jobs.customers_snapshot(spark, tiny_dir).count()
     again = pipeline.daily_build(spark, tiny_dir, jobs.DATASET_NOW, ws.path("w"), db).collect()
     assert [(r.relation, r.row_count) for r in again] == [(r.relation, r.row_count) for r in first]
+
+
+def test_fact_distinct_count_reuses_join_partitioning(spark, tiny_dir):
+    # At scale the lines do not fit a broadcast; with a shuffled join the
+    # distinct count must not add a shuffle of its own.
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(jobs._fct(spark, tiny_dir))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 3
