@@ -126,7 +126,7 @@ def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def fct_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales fact, published as table ``marts.fct_daily_sales``."""
     ws = Workspace.for_run(spark, "fct_daily_sales")
-    return publish_table(_fct(spark, source_dir), "marts.fct_daily_sales", ws.path("warehouse"))
+    return publish_table(marts.fct_storage_order(_fct(spark, source_dir)), "marts.fct_daily_sales", ws.path("warehouse"))
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:

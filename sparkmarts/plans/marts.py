@@ -69,6 +69,13 @@ def fct_daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     return _daily_category(order_line_pairs(orders, items), F.count_distinct("order_id"))
 
 
+def fct_storage_order(fct: DataFrame) -> DataFrame:
+    """The fact as it is written: newest day first, then category, within
+    each file (a local sort, no shuffle), so files carry tight day ranges and
+    date filters on the stored table skip most of them."""
+    return fct.sortWithinPartitions(F.desc("order_day"), F.asc_nulls_last("category"))
+
+
 def approx_daily_category_orders(
     orders: DataFrame, items: DataFrame, lg_k: int = SKETCH_LG_K
 ) -> DataFrame:

@@ -42,9 +42,12 @@ def stage_views(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def build_marts(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The two marts in their storage layout."""
     return {
         "dim_customers": marts.dim_customers(staged["stg_customers"], staged["stg_orders"]),
-        "fct_daily_sales": marts.fct_daily_sales(staged["stg_orders"], staged["stg_order_items"]),
+        "fct_daily_sales": marts.fct_storage_order(
+            marts.fct_daily_sales(staged["stg_orders"], staged["stg_order_items"])
+        ),
     }
 
 
