@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkmarts.functions.scalars import ts_literal
 from sparkmarts.operators.latest import latest_per_key
 
 EPOCH = "1970-01-01 00:00:00"
@@ -54,7 +55,7 @@ def sync_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
 def high_water_mark(target: DataFrame | None, ts_col: str, floor: str = EPOCH) -> Column:
     """The target's greatest ``ts_col`` (``floor`` when the target is empty),
     as a scalar subquery that Spark evaluates once per query."""
-    floor_lit = F.lit(floor).cast("timestamp_ntz")
+    floor_lit = ts_literal(floor)
     if target is None:
         return floor_lit
     return target.select(F.coalesce(F.max(ts_col), floor_lit)).scalar()

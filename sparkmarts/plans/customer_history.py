@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmarts.functions.scalars import completed_only, total
+from sparkmarts.functions.scalars import completed_only, total, ts_literal
 from sparkmarts.operators.history import (
     VALID_FROM,
     VALID_TO,
@@ -34,7 +34,7 @@ def extract_times(extracts: DataFrame) -> list:
 def staged_extract(extracts: DataFrame, at) -> DataFrame:
     """The extract taken at ``at``, staged, one row per customer (identical
     repeats collapse; two different rows for one customer fail the run)."""
-    one = extracts.where(F.col("extracted_at") == F.lit(at).cast("timestamp_ntz"))
+    one = extracts.where(F.col("extracted_at") == ts_literal(at))
     staged = stg_customer_extract(one).drop("extracted_at")
     return one_row_per_key(staged, KEY)
 
@@ -52,7 +52,7 @@ def snapshot_run(spark: SparkSession, table: str, extracts: DataFrame, at, locat
     """Applies the extract taken at ``at`` to history table ``table`` and
     publishes the new history.  Rerunning an extract changes nothing."""
     store = history_table(spark, table, location_root)
-    as_of = F.lit(at).cast("timestamp_ntz")
+    as_of = ts_literal(at)
     current = staged_extract(extracts, at)
     if not store.exists():
         return store.replace(scd2_snapshot(None, current, KEY, WATCHED, as_of).select(*HISTORY_COLUMNS))

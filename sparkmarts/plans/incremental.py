@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmarts.functions.scalars import ts_literal
 from sparkmarts.operators.latest import latest_per_key
 from sparkmarts.operators.merge import EPOCH, incremental_rows, sync_columns, upsert
 from sparkmarts.plans.staging import STG_ORDERS_COLUMNS
@@ -30,7 +31,7 @@ def latest_landing(staged_landed: DataFrame) -> DataFrame:
 def landed_before(staged_landed: DataFrame, cutoff: str) -> DataFrame:
     """Rows visible to a run at ``cutoff``; a typed filter, pushed into the
     Parquet scan."""
-    return staged_landed.where(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    return staged_landed.where(F.col("landed_at") < ts_literal(cutoff))
 
 
 def next_version(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def landed_between(staged_landed: DataFrame, start: str | None, end: str) -> Dat
     None); both bounds are pushed into the Parquet scan."""
     rows = landed_before(staged_landed, end)
     if start is not None:
-        rows = rows.where(F.col("landed_at") >= F.lit(start).cast("timestamp_ntz"))
+        rows = rows.where(F.col("landed_at") >= ts_literal(start))
     return rows
 
 
@@ -121,7 +122,7 @@ def replay_in_one_pass(staged_landed: DataFrame, cutoffs: list[str]) -> DataFram
     """
     from pyspark.sql import Window
 
-    bounds = [F.lit(c).cast("timestamp_ntz") for c in cutoffs]
+    bounds = [ts_literal(c) for c in cutoffs]
     run = F.lit(1)
     for b in bounds:
         run = run + F.when(F.col("landed_at") >= b, 1).otherwise(0)
@@ -130,7 +131,7 @@ def replay_in_one_pass(staged_landed: DataFrame, cutoffs: list[str]) -> DataFram
     per_run = slice_latest.groupBy("_run").agg(F.max("order_date").alias("_slice_max"))
     before = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_run.select("_run", F.max("_slice_max").over(before).alias("_mark_before"))
-    floor = F.lit(EPOCH).cast("timestamp_ntz")
+    floor = ts_literal(EPOCH)
     picked = slice_latest.join(F.broadcast(marks), "_run", "left").where(
         (F.col("_run") == 1) | (F.col("order_date") > F.coalesce(F.col("_mark_before"), floor))
     )

@@ -267,3 +267,17 @@ def test_partitioned_merge_rewrites_only_touched_months(spark, scratch):
     assert sorted(store.partitions()) == ["2026-01", "2026-03"]
     assert locations() == january
     assert store.newest_partition().count() == 3
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, tiny_dir):
+    from sparkmarts import jobs
+
+    names = ["scd2_snapshot_step", "orders_incremental_load", "lake_partitions", "daily_metrics_filled"]
+    utc = {n: rows_of(getattr(jobs, n)(spark, tiny_dir)) for n in names}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for n in names:
+            assert rows_of(getattr(jobs, n)(spark, tiny_dir)) == utc[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
