@@ -354,7 +354,12 @@ def cdc_current_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame
     ws = Workspace.for_run(spark, "cdc_stream")
     table = f"{ws.database(spark)}.orders_cdc_current"
     return run_cdc_stream(
-        spark, _stream_glob(source_dir, "order_change_log"), table, ws.path("checkpoint"), ws.path("tables")
+        spark,
+        _stream_glob(source_dir, "order_change_log"),
+        table,
+        ws.path("checkpoint"),
+        ws.path("tables"),
+        changes_path=ws.path("changes"),
     )
 
 

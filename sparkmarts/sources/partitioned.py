@@ -124,21 +124,30 @@ class PartitionedTable:
         self.spark.sql(f"REFRESH TABLE {self.name}")
         return self.read()
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    def merge(
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        materialized: bool = False,
+    ) -> DataFrame:
         """Merges ``batch`` into the table, rewriting only the partitions its
         rows fall in and those holding stored rows of its keys (a key can move
         between partitions).  ``combine(stored, batch)`` returns the new rows
         of those partitions from their stored rows and the batch.
 
-        The batch is written once to the new version folder, so the small
+        The batch is written once to the new version folder (unless it is
+        ``materialized``, i.e. already read from stored files), so the small
         increment is not recomputed for each use.  Finding the touched
         partitions reads only the key and partition columns of the table and
         returns at most one value per partition.
         """
         keys = self.keys
-        staged = self._new_folder() + "-increment"
-        batch.write.parquet(staged)
-        increment = self.spark.read.parquet(staged)
+        if materialized:
+            increment = batch
+        else:
+            staged = self._new_folder() + "-increment"
+            batch.write.parquet(staged)
+            increment = self.spark.read.parquet(staged)
         stored = self.read_partitioned()
         landing = increment.select(self.partition.alias(PART))
         leaving = stored.join(increment.select(*keys), keys, "left_semi").select(PART)

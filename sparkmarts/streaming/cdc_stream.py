@@ -42,9 +42,15 @@ def run_cdc_stream(
     checkpoint: str,
     location_root: str,
     max_files_per_trigger: int | None = None,
+    changes_path: str | None = None,
 ) -> DataFrame:
     """Consumes every change-log file available now into ``table`` and
-    returns the table.  Call again later to pick up newer files."""
+    returns the table.  Call again later to pick up newer files.
+
+    With ``changes_path``, the orders each micro-batch changed are also kept
+    as a feed, one ``batch_id`` partition per batch, for consumers that want
+    the changes rather than the state; the merge then reads its increment from
+    that partition.  A replayed batch overwrites its own partition only."""
     changed = latest_events_stream(spark, source_path, max_files_per_trigger)
     store = PartitionedTable(
         spark, table, location_root, F.date_format("last_modified_at", "yyyy-MM"), ["order_id"]
@@ -52,8 +58,18 @@ def run_cdc_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = current_state_columns(batch)
+        stored_rows = changes_path is not None
+        if stored_rows:
+            (
+                rows.withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(changes_path)
+            )
+            rows = changes_feed(spark, changes_path).where(F.col("batch_id") == batch_id).drop("batch_id")
         if store.exists():
-            store.merge(rows, lambda stored, increment: upsert(stored, increment, ["order_id"]))
+            store.merge(rows, lambda stored, increment: upsert(stored, increment, ["order_id"]), stored_rows)
         else:
             store.replace(rows)
 
@@ -66,3 +82,8 @@ def run_cdc_stream(
     )
     query.awaitTermination()
     return store.read()
+
+
+def changes_feed(spark: SparkSession, changes_path: str) -> DataFrame:
+    """The changed orders of every micro-batch so far, with their batch_id."""
+    return spark.read.option("basePath", changes_path).parquet(changes_path)

@@ -13,7 +13,7 @@ from sparkmarts.operators.merge import incremental_rows, sync_columns, upsert
 from sparkmarts.plans import cdc, incremental, staging
 from sparkmarts.plans.customer_history import build_history, history_from_extracts, snapshot_run
 from sparkmarts.sources.schemas import CUSTOMER_EXTRACTS, ORDER_CHANGE_LOG, SHOP_ORDERS
-from sparkmarts.streaming.cdc_stream import run_cdc_stream
+from sparkmarts.streaming.cdc_stream import changes_feed, run_cdc_stream
 from sparkmarts.streaming.incremental_stream import run_incremental_stream
 from sparkmarts.workspace import Workspace
 
@@ -73,9 +73,18 @@ def test_cdc_stream_equals_batch_across_restarts(spark, scratch):
     # Later files arrive, including an older event for an order already seen.
     late = [event("e0", "u", 1, "returned", 150_000)]
     _write_in_files(spark, second + late, ORDER_CHANGE_LOG, src + "/b", 3)
-    streamed = run_cdc_stream(spark, src + "/*/*", table, ws.path("ck"), ws.path("tables"), max_files_per_trigger=2)
+    streamed = run_cdc_stream(
+        spark, src + "/*/*", table, ws.path("ck"), ws.path("tables"), max_files_per_trigger=2,
+        changes_path=ws.path("changes"),
+    )
     batch = cdc.cdc_current_state(spark.createDataFrame(EVENTS + late, ORDER_CHANGE_LOG))
     assert rows_of(streamed) == rows_of(batch)
+    # The changes feed of the second run holds every order that received
+    # events in it; the late older event left order 1 at its newer state.
+    feed = changes_feed(spark, ws.path("changes"))
+    assert feed.select("batch_id").distinct().count() >= 2
+    assert {r.order_id for r in feed.collect()} == {1, 3, 4}
+    assert {r.current_status for r in feed.where("order_id = 1").collect()} == {"completed"}
     # Running again with nothing new changes nothing.
     again = run_cdc_stream(spark, src + "/*/*", table, ws.path("ck"), ws.path("tables"))
     assert rows_of(again) == rows_of(batch)
