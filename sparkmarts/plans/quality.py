@@ -176,7 +176,7 @@ def assertion_failures(relations: Mapping[str, DataFrame], now: str) -> DataFram
 
 
 def quality_report(relations: Mapping[str, DataFrame], now: str) -> DataFrame:
-    """Every assertion with its failure count and verdict; each runs
+    """Every assertion with its failure count and whether it passed; each runs
     regardless of the others."""
     return assertion_failures(relations, now).withColumn("passed", F.col("failures") == 0)
 
