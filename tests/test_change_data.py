@@ -290,3 +290,35 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, tiny_dir):
             assert rows_of(getattr(jobs, n)(spark, tiny_dir)) == utc[n], n
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _split_into_files(spark, df, folder, parts, order_col):
+    # Rows go to files by a hash, so one order's events or landings spread
+    # over several files and batches arrive out of time order.
+    tagged = df.withColumn("_file", F.pmod(F.xxhash64(order_col, *df.columns[:1]), F.lit(parts)))
+    for i in range(parts):
+        tagged.where(F.col("_file") == i).drop("_file").coalesce(1).write.parquet(f"{folder}/part-{i:02d}")
+
+
+def test_streams_over_split_odd_tables_equal_batch(spark, scratch):
+    import os
+
+    from sparkmarts.sources.files import read_raw
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    ws = Workspace(scratch)
+    log = read_raw(spark, odd, "order_change_log")
+    _split_into_files(spark, log, ws.path("log"), 5, "event_id")
+    streamed = run_cdc_stream(
+        spark, ws.path("log") + "/*/*", f"{ws.database(spark)}.cdc", ws.path("ck1"), ws.path("t"), max_files_per_trigger=2
+    )
+    assert rows_of(streamed) == rows_of(cdc.cdc_current_state(log))
+
+    orders = read_raw(spark, odd, "shop_orders")
+    _split_into_files(spark, orders, ws.path("orders"), 4, "landed_at")
+    loaded = run_incremental_stream(
+        spark, ws.path("orders") + "/*/*", f"{ws.database(spark)}.orders", ws.path("ck2"), ws.path("t"),
+        max_files_per_trigger=1,
+    )
+    assert rows_of(loaded) == rows_of(incremental.full_reload(staging.stg_orders_landed(orders)))
