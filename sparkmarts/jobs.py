@@ -158,38 +158,47 @@ def approx_category_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline numbers: customers, completed revenue, orders and mean lifetime spend."""
     return reports.kpi_summary(_dim(spark, source_dir))
 
 
 def active_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of distinct days with sales in the daily fact."""
     return reports.active_days(_fct(spark, source_dir))
 
 
 def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-category orders, units, net and gross revenue over all days."""
     return reports.category_performance(_fct(spark, source_dir))
 
 
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share of net revenue and its ratio to the best category, with a bar length."""
     return reports.category_share(reports.category_performance(_fct(spark, source_dir)))
 
 
 def daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and completed revenue of the latest days with sales."""
     return reports.daily_trend(_fct(spark, source_dir), TREND_DAYS)
 
 
 def daily_trend_vs_peak(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trend days relative to the best of them, with a bar length."""
     return reports.daily_trend_vs_peak(reports.daily_trend(_fct(spark, source_dir), TREND_DAYS))
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customers with the highest completed spend, ranked."""
     return reports.top_customers(_dim(spark, source_dir), TOP_CUSTOMERS)
 
 
 def top_customers_brief(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The top customers without their order dates (the build's sample)."""
     return reports.top_customers_brief(_dim(spark, source_dir), TOP_CUSTOMERS)
 
 
 def recent_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest day-and-category rows of the fact, best net revenue first within a day."""
     return reports.recent_category_sales(_fct(spark, source_dir), RECENT_ROWS)
 
 
@@ -197,32 +206,39 @@ def recent_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order count, gross amount and completed amount over all staged orders."""
     return metrics.measures_total(_orders(spark, source_dir))
 
 
 def average_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed revenue over the count of all orders."""
     return metrics.average_order_value(_orders(spark, source_dir))
 
 
 def simple_metrics_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order metrics per order day (days without orders absent)."""
     return metrics.metrics_over_time(_orders(spark, source_dir), "day", period_col="metric_day")
 
 
 def metrics_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order metrics per exact status value."""
     return metrics.metrics_by_dimension(_orders(spark, source_dir), "status")
 
 
 def metrics_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order metrics per customer id present in the orders."""
     return metrics.metrics_by_dimension(_orders(spark, source_dir), "customer_id")
 
 
 def metrics_window_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order metrics per calendar month of the reporting window."""
     return metrics.metrics_over_time(
         _orders(spark, source_dir), "month", WINDOW_START, WINDOW_END, period_col="metric_month"
     )
 
 
 def daily_metrics_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily order metrics for every day of the calendar, empty days filled."""
     return metrics.daily_metrics_filled(spark, _orders(spark, source_dir), SPINE_START, SPINE_END)
 
 
@@ -276,34 +292,42 @@ def monthly_metrics_from_lake(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated key values in the staged relations and the customer dimension."""
     return quality.unique_violations(_warehouse(spark, source_dir))
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every declared not-null column."""
     return quality.not_null_counts(_warehouse(spark, source_dir))
 
 
 def check_accepted_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged orders whose status is not an accepted value."""
     return quality.check_accepted_status(_orders(spark, source_dir))
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders without a customer and order lines without an order."""
     return quality.orphan_rows(_staged(spark, source_dir))
 
 
 def check_net_le_gross(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose completed revenue exceeds their gross revenue."""
     return quality.check_net_le_gross(_fct(spark, source_dir))
 
 
 def check_no_future_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders dated more than an hour after the data set's clock."""
     return quality.check_no_future_orders(_orders(spark, source_dir), DATASET_NOW)
 
 
 def check_positive_item_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with a price, subtotal or quantity of zero or less."""
     return quality.check_positive_item_amounts(_lines(spark, source_dir))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every declared assertion with its failure count and whether it passed."""
     return quality.quality_report(_warehouse(spark, source_dir), DATASET_NOW)
 
 
@@ -497,8 +521,10 @@ def history_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_profiles_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension in portable types, stamped with the sync time."""
     return export.customer_profiles_export(_dim(spark, source_dir), SYNC_TIME)
 
 
 def daily_metrics_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily fact in portable types, stamped with the sync time."""
     return export.daily_metrics_export(_fct(spark, source_dir), SYNC_TIME)
