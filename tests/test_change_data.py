@@ -322,3 +322,21 @@ def test_streams_over_split_odd_tables_equal_batch(spark, scratch):
         max_files_per_trigger=1,
     )
     assert rows_of(loaded) == rows_of(incremental.full_reload(staging.stg_orders_landed(orders)))
+
+
+def test_incremental_equals_full_load_for_append_only_increasing_times(spark, scratch):
+    # Each order lands once, and later landings carry later order dates.
+    rows = [
+        (i, 1, (BASE_DAY + dt.timedelta(days=i)).isoformat(), "completed", float(i), BASE_DAY + dt.timedelta(days=i, hours=3))
+        for i in range(1, 90)
+    ]
+    staged = staging.stg_orders_landed(spark.createDataFrame(rows, SHOP_ORDERS))
+    cutoffs = [str(BASE_DAY + dt.timedelta(days=d)) for d in (15, 30, 45, 60, 75, 100)]
+    full = rows_of(incremental.full_reload(staged))
+    ws = Workspace(scratch)
+    runs = incremental.replay_runs(spark, f"{ws.database(spark)}.inc", staged, cutoffs, ws.path("t"))
+    assert rows_of(runs) == full
+    assert rows_of(incremental.replay_in_one_pass(staged, cutoffs)) == full
+
+
+BASE_DAY = dt.datetime(2026, 1, 1)
