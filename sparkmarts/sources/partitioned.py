@@ -8,6 +8,12 @@ files.  A daily increment of a table partitioned by month therefore rewrites
 about one month, not the whole history.  Readers see each partition switch
 at once; folders are never overwritten in place, so a failed merge leaves the
 table as it was and can simply run again.
+
+A merge that touches several partitions switches them one after another
+(catalog operations only, after all data is written).  A reader that starts
+in between may see a key that moved between partitions in both or in
+neither; closing that short window needs a table format with multi-partition
+commits.
 """
 
 from __future__ import annotations
