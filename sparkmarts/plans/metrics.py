@@ -60,6 +60,22 @@ def metrics_by_dimension(orders: DataFrame, *dims: str) -> DataFrame:
     return metrics_by(orders, *dims)
 
 
+def metrics_sliced(
+    orders: DataFrame,
+    dims: list[str] | None = None,
+    grain: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    period_col: str = "metric_period",
+) -> DataFrame:
+    """The metrics sliced by any dimensions (status, customer_id, order_id)
+    and, optionally, by a time grain of order_date, within ``[start, end)``."""
+    by = [F.col(d) for d in (dims or [])]
+    if grain is not None:
+        by.insert(0, period_start("order_date", grain).alias(period_col))
+    return metrics_by(in_window(orders, start, end), *by)
+
+
 def daily_metrics_filled(
     spark: SparkSession, orders: DataFrame, start: str | dt.date, end: str | dt.date
 ) -> DataFrame:

@@ -138,13 +138,26 @@ def orphan_rows(relations: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def assertion_failures(relations: Mapping[str, DataFrame], now: str) -> DataFrame:
-    """(relation, check_name, failures) for every assertion whose relations
-    are given: repeated key values for uniqueness, violating rows otherwise."""
-    rows = row_assertions(now)
+def assertion_failures(
+    relations: Mapping[str, DataFrame],
+    now: str,
+    not_null: Mapping[str, list[str]] | None = None,
+    unique: Mapping[str, str] | None = None,
+    relationships: list[tuple[str, str, str, str]] | None = None,
+    row_checks: Mapping[str, Mapping[str, Column]] | None = None,
+) -> DataFrame:
+    """(relation, check_name, failures) for every declared assertion whose
+    relations are given: repeated key values for uniqueness, violating rows
+    otherwise.  The declarations default to the shop warehouse's; pass your
+    own to check other relations the same way.  Row-level assertions of one
+    relation share a single aggregate over it."""
+    not_null = NOT_NULL if not_null is None else not_null
+    unique = UNIQUE if unique is None else unique
+    relationships = RELATIONSHIPS if relationships is None else relationships
+    rows = row_assertions(now) if row_checks is None else row_checks
     parts: list[DataFrame] = []
     for rel, df in relations.items():
-        counts = {f"not_null_{c}": F.count_if(F.col(c).isNull()) for c in NOT_NULL.get(rel, [])}
+        counts = {f"not_null_{c}": F.count_if(F.col(c).isNull()) for c in not_null.get(rel, [])}
         counts.update({name: F.count_if(cond) for name, cond in rows.get(rel, {}).items()})
         if counts:
             wide = df.agg(*[agg.alias(name) for name, agg in counts.items()])
@@ -153,8 +166,8 @@ def assertion_failures(relations: Mapping[str, DataFrame], now: str) -> DataFram
                     F.lit(rel).alias("relation"), "check_name", "failures"
                 )
             )
-        if rel in UNIQUE:
-            key = UNIQUE[rel]
+        if rel in unique:
+            key = unique[rel]
             parts.append(
                 check_unique(df, [key]).agg(
                     F.lit(rel).alias("relation"),
@@ -162,7 +175,7 @@ def assertion_failures(relations: Mapping[str, DataFrame], now: str) -> DataFram
                     F.count(F.lit(1)).alias("failures"),
                 )
             )
-    for child, col, parent, field in RELATIONSHIPS:
+    for child, col, parent, field in relationships:
         if child in relations and parent in relations:
             orphans = check_relationship(relations[child], col, relations[parent], field)
             parts.append(

@@ -204,3 +204,35 @@ def test_fct_keeps_null_category_and_null_subtotals(spark):
     row = marts.fct_daily_sales(orders, items).first()
     assert row.category is None
     assert (row.total_orders, row.items_sold, row.gross_revenue, row.net_revenue) == (1, 2, None, None)
+
+
+def test_metrics_sliced_by_grain_and_dimension(shop):
+    _, orders, _ = shop
+    got = {
+        (str(r.metric_period), r.status): (r.total_orders, r.net_sales_revenue)
+        for r in metrics.metrics_sliced(orders, ["status"], "month", "2026-03-01 00:00:00", "2026-04-01 00:00:00").collect()
+    }
+    assert got == {
+        ("2026-03-01", "completed"): (1, Decimal("204.97")),
+        ("2026-03-01", "returned"): (1, Decimal("0.00")),
+        ("2026-03-01", "cancelled"): (1, Decimal("0.00")),
+    }
+
+
+def test_custom_assertions(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(1, None), (1, 5), (2, -1)], "id bigint, amount bigint")
+    got = {
+        (r.relation, r.check_name): r.failures
+        for r in quality.assertion_failures(
+            {"payments": df}, "2026-01-01 00:00:00",
+            not_null={"payments": ["amount"]}, unique={"payments": "id"}, relationships=[],
+            row_checks={"payments": {"positive_amount": F.col("amount") <= 0}},
+        ).collect()
+    }
+    assert got == {
+        ("payments", "not_null_amount"): 1,
+        ("payments", "unique_id"): 1,
+        ("payments", "positive_amount"): 1,
+    }
