@@ -198,3 +198,12 @@ def test_fact_distinct_count_reuses_join_partitioning(spark, tiny_dir):
             spark.conf.set(k, v)
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_command_line_runs_a_job(spark, tiny_dir, capsys):
+    from sparkmarts.__main__ import main
+
+    assert main(["check_accepted_status", tiny_dir, "3"]) == 0
+    assert "status" in capsys.readouterr().out
+    assert main(["no_such_job", tiny_dir]) == 2
+    assert main(["_staged", tiny_dir]) == 2
