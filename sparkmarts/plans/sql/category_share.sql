@@ -28,7 +28,7 @@ totals AS (SELECT sum(net_revenue) AS grand, max(net_revenue) AS top FROM catego
 SELECT category, net_revenue, pct_of_total, ratio_to_top, CAST(floor(ratio_to_top * 25) AS BIGINT) AS bar_length
 FROM (
     SELECT p.category, p.net_revenue,
-           CASE WHEN t.grand > 0 THEN 100.0 * CAST(p.net_revenue AS DOUBLE) / CAST(t.grand AS DOUBLE) ELSE 0.0 END AS pct_of_total,
+           CASE WHEN t.grand > 0 THEN CAST(p.net_revenue * 100 AS DOUBLE) / CAST(t.grand AS DOUBLE) ELSE 0.0 END AS pct_of_total,
            CASE WHEN t.top > 0 THEN CAST(p.net_revenue AS DOUBLE) / CAST(t.top AS DOUBLE) ELSE 0.0 END AS ratio_to_top
     FROM category_performance p, totals t
 ) AS s
