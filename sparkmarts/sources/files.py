@@ -42,10 +42,11 @@ def write_lake(
     other months of the lake stay as they are.  Year and month live only in
     folder names, never in the data files.
 
-    The rows are range-partitioned on (year, month, time) before writing, so a
-    big month is split over several tasks and files instead of landing in one
-    task, small months share a task, and each file is sorted by time (tight
-    min/max statistics for later filters).
+    The rows are rebalanced on (year, month) before writing: adaptive query
+    execution splits a big month over several tasks and files instead of
+    landing it in one task and merges small months into shared tasks, with no
+    sampling pass.  Each file is sorted by time (tight min/max statistics for
+    later filters).
     """
     ts = F.col(ts_col).cast("timestamp_ntz")
     keyed = df.withColumns(
@@ -53,7 +54,7 @@ def write_lake(
     )
     order = ["year", "month", "_lake_ts"] + ([sort_col] if sort_col else [])
     (
-        keyed.repartitionByRange(*order)
+        keyed.hint("rebalance", "year", "month")
         .sortWithinPartitions(*order)
         .drop("_lake_ts")
         .write.mode("overwrite")

@@ -58,13 +58,13 @@ class PartitionedTable:
         """Writes rows (with the partition column) below ``path``, one folder
         per partition, and returns each written partition's folder.
 
-        With ``balance``, rows are range-partitioned on (partition, key) first,
-        which balances the writing tasks by sampling: a large partition spreads
-        over several tasks and files, small ones share a task, and no task
-        writes into every partition.  Without it (a merge touching a few
-        partitions) the tasks of the plan write directly."""
+        With ``balance``, rows are rebalanced on the partition first: adaptive
+        query execution spreads a large partition over several tasks and files
+        and lets small ones share a task, so no task writes into every
+        partition and none holds a whole hot month.  Without it (a merge
+        touching a few partitions) the tasks of the plan write directly."""
         if balance:
-            rows = rows.repartitionByRange(PART, *self.keys)
+            rows = rows.hint("rebalance", PART)
         rows.write.partitionBy(PART).parquet(path)
         folders: dict[str | None, str] = {}
         for f in self.spark.read.schema(rows.schema).parquet(path).inputFiles():
