@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmarts.plans import marts, quality, reports, staging
+from sparkmarts.plans import cdc, customer_history, incremental, marts, quality, reports, staging
 from sparkmarts.sources.catalog import (
     ensure_database,
     new_version_path,
@@ -161,8 +161,6 @@ def daily_build(
     published or skipped, its row count, and how many of its declared
     assertions failed (NULL where none ran).
     """
-    from sparkmarts.plans import cdc, customer_history, incremental
-
     staged = stage_views(spark, source_dir)
     results, published = checked_marts(spark, staged, now, location_root)
 

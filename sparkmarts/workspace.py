@@ -35,20 +35,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 class Workspace:
     """A fresh folder for one job run below the shared checkpoint folder."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, run_id: str | None = None):
         self.root = root.rstrip("/")
+        self.run_id = run_id or uuid.uuid4().hex[:12]
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str) -> Workspace:
-        return cls(f"{checkpoint_root(spark)}/sparkmarts/{job}-{uuid.uuid4().hex[:12]}")
+        run_id = uuid.uuid4().hex[:12]
+        return cls(f"{checkpoint_root(spark)}/sparkmarts/{job}-{run_id}", run_id)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    @property
-    def run_id(self) -> str:
-        return self.root.rsplit("-", 1)[-1]
-
     def database(self, spark: SparkSession) -> str:
         """A catalog database owned by this run, stored in its folder, so a
         scenario that starts from "no table yet" never meets tables of
