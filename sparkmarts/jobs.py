@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.measures import metrics_by
+from sparkmarts.functions.scalars import ts_literal
 from sparkmarts.operators.history import history_problems
 from sparkmarts.operators.merge import incremental_rows as pick_incremental_rows
 from sparkmarts.operators.merge import sync_columns as align_columns
@@ -402,7 +403,7 @@ def upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     written to new folders before readers switch to them."""
     ws = Workspace.for_run(spark, "upsert_orders")
     rows = _orders_landed(spark, source_dir)
-    split = F.lit(SECOND_LOAD_FROM).cast("timestamp_ntz")
+    split = ts_literal(SECOND_LOAD_FROM)
     target = incremental.latest_landing(rows.where(F.col("landed_at") < split))
     batch = incremental.latest_landing(rows.where(F.col("landed_at") >= split))
     cols = staging.STG_ORDERS_COLUMNS
