@@ -128,3 +128,28 @@ def test_replay_in_one_pass_matches_python(spark, rows):
     )
     got = incremental.replay_in_one_pass(df, cutoffs).select("order_id", "order_date", "status")
     assert rows_of(got) == python_replay(rows, cutoff_days)
+
+
+merge_rows = st.dictionaries(keys, st.tuples(st.integers(1, 4), st.sampled_from(["x", "y"])), max_size=6)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(merge_rows, st.lists(merge_rows, min_size=1, max_size=3))
+def test_partitioned_merges_match_dict_updates(spark, initial, batches):
+    import tempfile
+
+    from sparkmarts.sources.partitioned import PartitionedTable
+    from sparkmarts.workspace import Workspace
+
+    ws = Workspace(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    schema = "k bigint, month bigint, v string"
+    store = PartitionedTable(spark, f"{ws.database(spark)}.t", ws.path("t"), F.col("month"), ["k"])
+    store.replace(spark.createDataFrame([(k, m, v) for k, (m, v) in initial.items()], schema))
+    expected = dict(initial)
+    for batch in batches:
+        # Keys may move to another month partition.
+        rows = spark.createDataFrame([(k, m, v) for k, (m, v) in batch.items()], schema)
+        store.merge(rows, lambda stored, inc: upsert(stored, inc, ["k"]))
+        expected.update(batch)
+    assert rows_of(store.read()) == sorted(((k, m, v) for k, (m, v) in expected.items()), key=repr)
+    assert sorted(p for p in store.partitions()) == sorted({str(m) for m, _ in expected.values()})
