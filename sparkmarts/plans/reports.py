@@ -2,7 +2,10 @@
 
 Every report is a DataFrame; ratios against a total or a maximum use a
 scalar subquery, evaluated once and broadcast as a value, so no report funnels
-its input rows through one task.
+its input rows through one task.  With adaptive execution the subquery and
+the main query share their query stages: the fact under a share report is
+computed once (a share report runs no more tasks than the per-category
+totals it is built on).
 """
 
 from __future__ import annotations
