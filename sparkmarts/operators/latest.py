@@ -12,9 +12,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     """The row with the greatest ``order_by`` tuple within each key.
 
     Written as ``max_by`` over a struct instead of ``row_number`` over a
-    window: it is a hash aggregate with map-side partial combine, so a key
-    with very many rows is reduced inside every task before the shuffle and no
-    task ever sorts a whole key group.  Rows that tie on ``order_by`` must be
+    window: it is an aggregate with map-side partial combine (sort-based, as
+    its buffer is a struct, so it spills instead of running out of memory), so
+    a key with very many rows is reduced inside every task before the shuffle
+    and only one row per key and task crosses it.  Rows that tie on ``order_by`` must be
     identical (callers break ties with an id column).  The same expression is
     valid in a streaming aggregation, where it keeps one state row per key.
     """
