@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmarts.llm.language import identify, learn_profiles
+from sparkmarts.llm.quality import fit_quality, score_quality
 from sparkmarts.llm.simhash import simhash_groups
 from sparkmarts.llm.substring_dedup import remove_repeated_passages
 
@@ -22,3 +24,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return simhash_groups(read(spark, folder, "documents"), shingle=4, max_bits=4)
+
+
+def _remainder(doc_id: str, n: int):
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % n
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document; a quarter of them is never learned from."""
+    docs = read(spark, folder, "documents")
+    held_out = F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False))
+    found = identify(docs, learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document; labels of a third of them are never learned from."""
+    docs = read(spark, folder, "documents")
+    held_out = F.coalesce(_remainder("doc_id", 3) == 1, F.lit(False))
+    model = fit_quality(docs.where(~held_out), read(spark, folder, "labels"))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

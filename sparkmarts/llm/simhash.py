@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.llm.components import connected_components
-from sparkmarts.llm.tables import each_row, per_key, row_values, saved
+from sparkmarts.llm.tables import map_rows, per_key, row_values, saved
 
 #: A bucket with more fingerprints than this is compared in pieces of this size.
 PIECE = 2048
@@ -36,7 +36,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, spare_b
     task, never all pairs.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    prints = saved(docs.mapInArrow(each_row(_fingerprint(shingle)), "doc_id long, bits long"), "simhash")
+    prints = saved(map_rows(docs, _fingerprint(shingle), "doc_id long, bits long"), "simhash")
     distinct = per_key(prints, "bits", F.min("doc_id").alias("first"))
     groups = connected_components(close_pairs(distinct.where("first IS NOT NULL"), max_bits, spare_blocks))
     named = distinct.join(groups, F.col("first") == F.col("node"), "left")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.llm.rolling import gram_hashes, split_words, window_minima
-from sparkmarts.llm.tables import each_row, per_key, row_values, saved
+from sparkmarts.llm.tables import map_rows, per_key, row_values, saved
 
 PHRASE_WORDS = 8
 SHARD_BYTES = 4_000_000
@@ -53,8 +53,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     first = per_key(windows, "window", F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     covered = windows.join(first.where("first < last"), "window").where("doc_id > first")
     covered = covered.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
-    return docs.join(covered, "doc_id", "left").mapInArrow(
-        each_row(_cut(window)), "doc_id long, n_words long, n_removed long, kept string"
+    return map_rows(
+        docs.join(covered, "doc_id", "left"), _cut(window), "doc_id long, n_words long, n_removed long, kept string"
     )
 
 

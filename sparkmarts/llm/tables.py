@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sparkmarts.workspace import Workspace
 
@@ -32,18 +34,16 @@ def per_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return df.groupBy(key, F.pmod(F.hash(key), F.lit(2)).alias("_half")).agg(*aggregates).drop("_half")
 
 
-def each_row(
-    work: Callable[..., dict | None],
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A mapInArrow function that turns each row into one row (None: no row)."""
+def map_rows(df: DataFrame, work: Callable[..., dict | None], schema: str) -> DataFrame:
+    """Turn each row into one row of ``schema`` (None: no row) with a Python function."""
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [x for x in (work(*row) for row in row_values(batch)) if x is not None]
-            if out:
-                yield pa.RecordBatch.from_pylist(out)
+            yield pa.RecordBatch.from_pylist(out, arrow)
 
-    return run
+    return df.mapInArrow(run, schema)
 
 
 def row_values(batch: pa.RecordBatch) -> Iterator[tuple]:
