@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.llm.language import identify, learn_profiles
+from sparkmarts.llm.mixing import mix_sources
 from sparkmarts.llm.quality import fit_quality, score_quality
+from sparkmarts.llm.secret_scan import find_secrets
 from sparkmarts.llm.simhash import simhash_groups
 from sparkmarts.llm.substring_dedup import remove_repeated_passages
 
@@ -45,3 +47,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality(docs.where(~held_out), read(spark, folder, "labels"))
     scored = score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a weighted mix of the sources takes from each document."""
+    return mix_sources(read(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials found in each document; a document's source is its owner."""
+    found = find_secrets(read(spark, folder, "documents"), owner="source", repository="doc_id")
+
+    def joined(kept):
+        return F.array_join(F.transform(kept, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def kind(name: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == name)).cast("long")
+
+    found = found.withColumn("spans", F.coalesce("spans", F.from_json(F.lit("[]"), found.schema["spans"].dataType)))
+    base = F.filter("spans", lambda s: s["kind"] != "owned")
+    return found.select(
+        "doc_id",
+        *(kind(name).alias(f"n_{name}") for name in ("assign", "access", "hex")),
+        F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["example"])).cast("long").alias("n_example"),
+    )
