@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import os
+from hashlib import sha256
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmarts.llm.byte_bpe import decode, encode
 from sparkmarts.llm.language import identify, learn_profiles
 from sparkmarts.llm.mixing import mix_sources
+from sparkmarts.llm.neighbours import nearest
 from sparkmarts.llm.quality import fit_quality, score_quality
 from sparkmarts.llm.secret_scan import find_secrets
 from sparkmarts.llm.simhash import simhash_groups
 from sparkmarts.llm.substring_dedup import remove_repeated_passages
+from sparkmarts.llm.tables import map_rows
+from sparkmarts.llm.token_files import read_tokens, write_token_files
+from sparkmarts.llm.winnowing import compare_with_next
+from sparkmarts.workspace import Workspace
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -73,3 +83,56 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
         joined(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["example"])).cast("long").alias("n_example"),
     )
+
+
+def winnowed_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document, and how near it is to an edited copy and to the next one.
+
+    The edited copy has its last third replaced by the beginning of the next document.
+    """
+
+    def edit(text: str, following: str) -> str:
+        n = len(text) // 3
+        return text[: len(text) - n] + following[:n]
+
+    found = compare_with_next(read(spark, folder, "documents"), edit)
+    return found.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+    )
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file's content, from ``folder`` or the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def byte_bpe(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the bytes they decode to."""
+    return token_digests(read(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers))
+
+
+def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
+    def digest(doc_id: int | None, ids: list[int]) -> dict:
+        return {
+            "doc_id": doc_id,
+            "n_tokens": len(ids),
+            "ids_sha256": sha256(",".join(map(str, ids)).encode()).hexdigest(),
+            "decoded_sha256": sha256(decode(ids, ranks)).hexdigest(),
+        }
+
+    return map_rows(encode(docs, ranks), digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents' token ids to files and read every document back."""
+    out = Workspace.for_run(spark, "tokens").path("files")
+    index = write_token_files(read(spark, folder, "documents"), out, tokenizer_file("word_bpe_49k.json", tokenizers), 2)
+    found = read_tokens(index)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

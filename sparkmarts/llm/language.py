@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sparkmarts.llm.tables import map_rows, row_values, saved
+from sparkmarts.llm.tables import row_values, saved
 
 Profiles = dict[str, np.ndarray]
 
@@ -106,12 +107,15 @@ def classify(text: str | None, profiles: Profiles, size: int = 400) -> tuple[str
     return best[0], 1 - float(best[1]) / (size * len(own))
 
 
-def identify(docs: DataFrame, profiles: Profiles, size: int = 400) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) for the whole text of each row."""
+def identify(docs: DataFrame, profiles: Profiles, keep: tuple[str, ...] = ("doc_id",), size: int = 400) -> DataFrame:
+    """The columns in ``keep``, with ``lang_pred`` and ``score`` (0 to 1) for each row's whole text."""
 
-    def one(doc_id: int | None, text: str | None) -> dict:
-        lang, score = classify(text, profiles, size)
-        return {"doc_id": doc_id, "lang_pred": lang, "score": score}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [classify(text, profiles, size) for (text,) in row_values(batch.select(["_text"]))]
+            columns = [*(batch[name] for name in keep), pa.array([x[0] for x in found], pa.string())]
+            yield pa.record_batch([*columns, pa.array([x[1] for x in found], pa.float64())], [*keep, "lang_pred", "score"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return map_rows(docs, one, "doc_id long, lang_pred string, score double")
+    kept = docs.select(*keep, F.col("text").alias("_text"))
+    schema = StructType(kept.schema.fields[:-1]).add("lang_pred", "string").add("score", "double")
+    return kept.mapInArrow(run, schema)
