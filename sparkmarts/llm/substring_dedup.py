@@ -44,17 +44,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     ``window`` must be over 8 words.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    # Both joins below use this never-null key, so that they share one shuffle of the texts.
+    keyed = docs.withColumn("key", F.coalesce("doc_id", F.lit(-(2**63))))
     phrases = saved(docs.where("doc_id IS NOT NULL").mapInArrow(_phrases(window), "phrase long, doc_id long"), "phrases")
     recurring = per_key(phrases, "phrase", F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     held = phrases.join(recurring.where("first < last").select("phrase"), "phrase")
-    held = held.groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases"))
-    windows = docs.join(held, "doc_id").mapInArrow(_windows(window), "window long, doc_id long, start int")
+    held = held.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("phrase").alias("phrases"))
+    held = keyed.join(held, "key").select("doc_id", "text", "phrases")
+    windows = held.mapInArrow(_windows(window), "window long, doc_id long, start int")
 
     first = per_key(windows, "window", F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     covered = windows.join(first.where("first < last"), "window").where("doc_id > first")
-    covered = covered.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    covered = covered.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("start").alias("starts"))
     return map_rows(
-        docs.join(covered, "doc_id", "left"), _cut(window), "doc_id long, n_words long, n_removed long, kept string"
+        keyed.join(covered, "key", "left").select("doc_id", "text", "starts"), _cut(window), "doc_id long, n_words long, n_removed long, kept string"
     )
 
 
