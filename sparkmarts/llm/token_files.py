@@ -27,6 +27,8 @@ from tokenizers import Tokenizer
 
 from sparkmarts.llm.tables import map_rows, row_values, saved
 
+#: A character that is a word and a token of its own between blanks.
+MARK = b"\x01"
 FRAME_BYTES = 1 << 20
 FILE_CHARS = 32_000_000
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -39,11 +41,12 @@ class WordEncoder:
     Remembers the ids of words it has met, up to two generations of ``most``.
     """
 
-    def __init__(self, definition: bytes, most: int = 300_000):
+    def __init__(self, definition: bytes, most: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.encode_special_tokens = True
         self.most, self.known, self.older = most, {}, {}
+        (self.mark,) = self._ids(MARK)
 
     def encode(self, text: str) -> bytes:
         """Ids of the text as little-endian 32-bit integers."""
@@ -61,18 +64,34 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         parts = {word: self._parts(word) for word in words}
         need = list({p for own in parts.values() for p in own if p not in self.known})
-        found = self.tokenizer.encode_batch([p.decode() for p in need], add_special_tokens=False)
-        self.known.update((p, np.array(x.ids, "<u4").tobytes()) for p, x in zip(need, found, strict=True))
+        # Words go in together, as the tokenizer's cost is mostly per call, with a mark between them.
+        plain = [p for p in need if MARK not in p]
+        for start in range(0, len(plain), 64):
+            group = plain[start : start + 64]
+            ids = np.array(self._ids((b" " + MARK + b" ").join(group)), "<u4")
+            edges = np.flatnonzero(ids == self.mark)
+            self.known.update(zip(group, (x.tobytes() for x in self._split(ids, edges)), strict=True))
+        self.known.update((p, np.array(self._ids(p), "<u4").tobytes()) for p in need if MARK in p)
         self.known.update((word, b"".join(map(self.known.__getitem__, own))) for word, own in parts.items())
 
+    def _ids(self, text: bytes) -> list[int]:
+        return self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+
+    @staticmethod
+    def _split(ids: np.ndarray, edges: np.ndarray) -> Iterator[np.ndarray]:
+        for a, b in zip([-1, *edges.tolist()], [*edges.tolist(), len(ids)], strict=True):
+            yield ids[a + 1 : b]
+
     @staticmethod
     def _parts(word: bytes) -> tuple[bytes, ...]:
-        """Forms with the same ids: ASCII letters in lower case, closing punctuation apart."""
-        if not word.isascii():
-            return (word,)
-        word = word.lower()
+        """Forms with the same ids: ASCII letters in lower case, punctuation after a letter apart."""
+        if word.isascii():
+            word = word.lower()
         head = word.rstrip(b".,;:!?")
-        return (head, word[len(head) :]) if head != word and head[-1:].isalnum() else (word,)
+        if head == word or not head:
+            return (word,)
+        last = head[-2:].decode(errors="ignore")[-1:]
+        return (head, word[len(head) :]) if last.isalnum() and last < "\u0250" else (word,)
 
 
 @lru_cache(2)
