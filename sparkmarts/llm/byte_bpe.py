@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.llm.rolling import mix, run_hashes
+from sparkmarts.llm.tables import row_values
 
 #: Split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,16 +97,11 @@ def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return points, starts, run_hashes(mix(points.astype(np.uint64)), starts, np.append(starts, len(points))[1:])
 
 
-def _distinct(texts: list[str]) -> dict[int, str]:
-    """Each distinct word by its hash."""
-    found: dict[int, str] = {}
-    for text in texts:
-        _, starts, hashes = _words(text)
-        ends = np.append(starts, len(text))[1:]
-        for h, a, b in zip(hashes.tolist(), starts.tolist(), ends.tolist(), strict=True):
-            if h not in found:
-                found[h] = text[a:b]
-    return found
+def _owned(hashes: np.ndarray, n: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Distinct hashes in order, divided among their owners."""
+    owners = hashes % np.uint64(n)
+    for owner in np.unique(owners).tolist():
+        yield owner, np.flatnonzero(owners == owner)
 
 
 def encode(docs: DataFrame, ranks: bytes, buckets: int | None = None) -> DataFrame:
@@ -119,72 +115,76 @@ def encode(docs: DataFrame, ranks: bytes, buckets: int | None = None) -> DataFra
     n = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n)).cast("int").alias("bucket")
     texts = docs.select(bucket, F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.repartition(n, "bucket")
+    texts = texts.mapInArrow(_compress, "bucket int, doc_id long, text binary").repartition(n, "bucket")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, dict[int, str]] = {}
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512).to_pydict()
-                for b, text in zip(part["bucket"], part["text"], strict=True):
-                    found.setdefault(b, {}).update(_distinct([text]))
-        for b, words in found.items():
-            hashes = np.sort(np.fromiter(words, np.uint64, len(words)))
-            owners = hashes % np.uint64(n)
-            for owner in np.unique(owners).tolist():
-                own = [words[h].encode() for h in hashes[owners == owner].tolist()]
-                yield pa.record_batch({"owner": pa.array([owner], pa.int32()), "bucket": pa.array([b], pa.int32()), "words": [_pack(own)]})
+            for b, packed in row_values(batch.select(["bucket", "text"])):
+                text, known = zstandard.decompress(packed).decode(), found.setdefault(b, {})
+                _, starts, hashes = _words(text)
+                ends = np.append(starts, len(text))[1:]
+                hashes, firsts = np.unique(hashes, return_index=True)
+                for h, a, z in zip(hashes.tolist(), starts[firsts].tolist(), ends[firsts].tolist(), strict=True):
+                    if h not in known:
+                        known[h] = text[a:z]
+        for b, known in found.items():
+            hashes = np.sort(np.fromiter(known, np.uint64, len(known)))
+            for owner, at in _owned(hashes, n):
+                own = _pack([known[h].encode() for h in hashes[at].tolist()])
+                yield pa.record_batch({"owner": pa.array([owner], pa.int32()), "bucket": pa.array([b], pa.int32()), "words": [own]})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, np.ndarray] = {}
         encoding = encoder(ranks)
         for batch in batches:
-            for b, packed in zip(batch["bucket"].to_pylist(), batch["words"], strict=True):
-                sizes, body = _unpack(packed.as_py())
+            for owner, b, packed in row_values(batch):
+                sizes, body = _unpack(packed)
                 ends, ids = np.cumsum(sizes).tolist(), []
                 for a, z in zip([0, *ends], ends, strict=False):
                     word = body[a:z]
                     if word not in known:
                         known[word] = np.array(encoding.encode_ordinary(word.decode()), np.uint32)
                     ids.append(known[word])
-                words = _hashes(sizes, body)
-                row = {"bucket": pa.array([b], pa.int32()), "hashes": [words.tobytes()], "ids": [_pack(ids)]}
-                yield pa.record_batch(row)
+                yield pa.record_batch({"owner": pa.array([owner], pa.int32()), "bucket": pa.array([b], pa.int32()), "ids": [_pack(ids)]})
 
     asked = texts.mapInArrow(ask, "owner int, bucket int, words binary").repartition(n, "owner")
-    answers = asked.select("bucket", "words").mapInArrow(answer, "bucket int, hashes binary, ids binary")
-    return texts.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(_reassemble, "doc_id long, ids array<int>")
-
-
-def _hashes(sizes: np.ndarray, body: bytes) -> np.ndarray:
-    points = np.frombuffer(body.decode().encode("utf-32-le"), np.uint32)
-    raw = np.frombuffer(body, np.uint8)
-    seen = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80, dtype=np.int64)])
-    edges = seen[np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])]
-    return run_hashes(mix(points.astype(np.uint64)), edges[:-1], edges[1:])
-
-
-def _reassemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
-    """Put the ids of each word in the places where the word stands."""
-    hashes, sizes, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
-    for known, packed in zip(answers["hashes"], answers["ids"], strict=True):
-        size, body = _unpack(packed.as_py())
-        hashes.append(np.frombuffer(known.as_py(), np.uint64))
-        sizes.append(size)
-        ids.append(np.frombuffer(body, "<u4"))
-    hashes, sizes, ids = map(np.concatenate, (hashes, sizes, ids))
-    order = np.argsort(hashes)
-    firsts, hashes = (np.cumsum(sizes) - sizes)[order].astype(np.int64), hashes[order]
-    sizes, parts = sizes[order].astype(np.int64), []
-    for text in texts["text"]:
-        found = np.searchsorted(hashes, _words(text.as_py())[2])
+    answers = asked.mapInArrow(answer, "owner int, bucket int, ids binary")
+    together = texts.groupBy("bucket").cogroup(answers.groupBy("bucket"))
+    return together.applyInArrow(lambda x, y: _reassemble(x, y, n), "doc_id long, ids array<int>")
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = [zstandard.compress(text.encode(), 3) for (text,) in row_values(batch.select(["text"]))]
+        yield pa.record_batch([batch["bucket"], batch["doc_id"], pa.array(packed, pa.binary())], ["bucket", "doc_id", "text"])
+
+
+def _reassemble(texts: pa.Table, answers: pa.Table, n: int) -> pa.Table:
+    """Put the ids of each word in the places where the word stands.
+
+    An owner answers in the order of the words' hashes, which the bucket finds
+    again in its texts.
+    """
+    words = [_words(zstandard.decompress(x.as_py()).decode())[2] for x in texts["text"]]
+    hashes = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]))
+    answered = dict(zip(answers["owner"].to_pylist(), answers["ids"], strict=True))
+    sizes, firsts = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+    ids, before = [np.zeros(0, np.int32)], 0
+    for owner, at in _owned(hashes, n):
+        size, body = _unpack(answered[owner].as_py())
+        sizes[at], firsts[at] = size, before + np.cumsum(size, dtype=np.int64) - size
+        ids.append(np.frombuffer(body, "<i4"))
+        before += len(ids[-1])
+    ids, parts = np.concatenate(ids), [np.zeros(0, np.int32)]
+    for found in words:
+        found = np.searchsorted(hashes, found)
         size = sizes[found]
         ends = np.cumsum(size)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(firsts[found] - ends + size, size)
-        parts.append(ids[at].astype(np.int32))
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int32)
-    values = np.concatenate([*parts, np.zeros(0, np.int32)])
-    return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(offsets, values)})
+        at = np.arange(size.sum()) + np.repeat(firsts[found] - ends + size, size)
+        parts.append(ids[at])
+    offsets = np.cumsum([len(x) for x in parts]).astype(np.int32)
+    return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(offsets, np.concatenate(parts))})
 
 
 def decode(ids: list[int] | np.ndarray, ranks: bytes) -> bytes:

@@ -113,11 +113,13 @@ def byte_bpe(spark: SparkSession, folder: str, tokenizers: str | None = None) ->
 
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
+    numbers = [str(i) for i in range(ranks.count(b"\n") + 1)]
+
     def digest(doc_id: int | None, ids: list[int]) -> dict:
         return {
             "doc_id": doc_id,
             "n_tokens": len(ids),
-            "ids_sha256": sha256(",".join(map(str, ids)).encode()).hexdigest(),
+            "ids_sha256": sha256(",".join(map(numbers.__getitem__, ids)).encode()).hexdigest(),
             "decoded_sha256": sha256(decode(ids, ranks)).hexdigest(),
         }
 
