@@ -43,7 +43,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     found = find_secrets(docs, owner="source", repository="doc_id")
     live = F.filter("spans", lambda span: ~span["example"])
     live = found.select("row_key", live.alias("live")).where(F.size("live") > 0).dropDuplicates(["row_key"])
-    marked = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(live, "row_key", "left")
+    marked = docs.select(*COLUMNS).withColumn("row_key", F.xxhash64("doc_id", "text")).join(live, "row_key", "left")
     text = F.when(F.col("live").isNotNull(), redact(F.col("text"), F.col("live"))).otherwise(F.col("text"))
     marked = marked.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
     return marked.select(*COLUMNS)
@@ -56,7 +56,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     taken = mix_sources(docs, weights=(3, 1, 2), share=1.5, most=2).where("copies > 0")
     taken = taken.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    repeated = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    repeated = docs.select(*COLUMNS).join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*COLUMNS)
 
 
