@@ -62,7 +62,7 @@ def with_next(docs: DataFrame, work: Callable[[Iterator[tuple]], Iterator[dict]]
     docs = docs.withColumn("key", F.coalesce(F.col("doc_id").cast("double"), F.lit(-float(2**63))))
     n = ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BUCKET_CHARS) or 1
     marks = docs.agg(F.percentile_approx("key", [i / n for i in range(1, n)] or [0.5], 100 * n)).first()[0] or []
-    edges = [-float("inf"), *sorted(set(marks)), float("inf")]
+    edges = [-float("inf"), *(sorted(set(marks)) or [0.0]), float("inf")]
     ranges = Bucketizer(splits=edges, inputCol="key", outputCol="range").transform(docs)
 
     heads = sorted(ranges.groupBy("range").agg(F.max("key").alias("key")).collect(), reverse=True)
