@@ -1,4 +1,7 @@
-"""Run one job: ``python -m sparkmarts <job> <source_dir> [rows_to_show]``."""
+"""Run one job: ``python -m sparkmarts <job> <source_dir> [rows_to_show] [now]``.
+
+``now`` (``2026-07-01 00:00:00``) is the clock of jobs that look for future orders.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +17,8 @@ def main(argv: list[str]) -> int:
         print(__doc__)
         return 2
     spark = SparkSession.builder.appName(f"sparkmarts-{argv[0]}").getOrCreate()
-    result = getattr(jobs, argv[0])(spark, argv[1])
+    clock = {"now": argv[3]} if len(argv) > 3 else {}
+    result = getattr(jobs, argv[0])(spark, argv[1], **clock)
     result.show(int(argv[2]) if len(argv) > 2 else 20, truncate=False)
     return 0
 

@@ -317,9 +317,9 @@ def check_net_le_gross(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.check_net_le_gross(_fct(spark, source_dir))
 
 
-def check_no_future_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_no_future_orders(spark: SparkSession, source_dir: str, now: str = DATASET_NOW) -> DataFrame:
     """Orders dated more than an hour after the data set's clock."""
-    return quality.check_no_future_orders(_orders(spark, source_dir), DATASET_NOW)
+    return quality.check_no_future_orders(_orders(spark, source_dir), now)
 
 
 def check_positive_item_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,24 +327,24 @@ def check_positive_item_amounts(spark: SparkSession, source_dir: str) -> DataFra
     return quality.check_positive_item_amounts(_lines(spark, source_dir))
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, source_dir: str, now: str = DATASET_NOW) -> DataFrame:
     """Every declared assertion with its failure count and whether it passed."""
-    return quality.quality_report(_warehouse(spark, source_dir), DATASET_NOW)
+    return quality.quality_report(_warehouse(spark, source_dir), now)
 
 
 # ---------------------------------------------------------------- builds
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, source_dir: str, now: str = DATASET_NOW) -> DataFrame:
     """The checked build; see ``plans.pipeline.refresh_warehouse``."""
     ws = Workspace.for_run(spark, "refresh_warehouse")
-    return pipeline.refresh_warehouse(spark, source_dir, DATASET_NOW, ws.path("warehouse"))
+    return pipeline.refresh_warehouse(spark, source_dir, now, ws.path("warehouse"))
 
 
-def daily_build(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_build(spark: SparkSession, source_dir: str, now: str = DATASET_NOW) -> DataFrame:
     """The scheduled daily build; see ``plans.pipeline.daily_build``."""
     ws = Workspace.for_run(spark, "daily_build")
-    return pipeline.daily_build(spark, source_dir, DATASET_NOW, ws.path("warehouse"), ws.database(spark))
+    return pipeline.daily_build(spark, source_dir, now, ws.path("warehouse"), ws.database(spark))
 
 
 def run_elt(spark: SparkSession, source_dir: str) -> DataFrame:

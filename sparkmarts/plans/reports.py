@@ -10,7 +10,7 @@ totals it is built on).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.scalars import bar_length, ratio_or_zero, total
@@ -85,7 +85,7 @@ def daily_trend(fct: DataFrame, days: int = 6) -> DataFrame:
 def daily_trend_vs_peak(trend: DataFrame) -> DataFrame:
     """Each shown day's revenue relative to the best of the shown days (0
     unless the peak is positive), with a bar of ``TREND_BAR_WIDTH`` cells."""
-    peak = trend.select(F.max("daily_revenue")).scalar()
+    peak = F.max("daily_revenue").over(Window.partitionBy(F.lit(1)))  # a few rows only
     ratio = ratio_or_zero(F.col("daily_revenue"), peak)
     return trend.select(
         "order_day",

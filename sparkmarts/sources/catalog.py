@@ -44,7 +44,8 @@ def switch_table(spark: SparkSession, name: str, path: str, schema: T.StructType
         current = spark.catalog.getTable(name)
         if current.tableType not in ("EXTERNAL", "VIEW", "TEMPORARY"):
             raise RuntimeError(f"{name} is a managed table; refusing to replace it")
-        if spark.table(name).schema == schema:
+        # Stored tables read back as nullable; only names and types tell a new layout.
+        if [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in schema]:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {name}")
             return

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -126,6 +127,21 @@ def database_url() -> str:
     return url
 
 
+def jdbc_target(url: str) -> tuple[str, dict[str, str]]:
+    """A ``postgresql://user:password@host:port/database`` URL as the JDBC URL
+    and connection properties that Spark's writer takes.  JDBC URLs pass as
+    they are."""
+    if url.startswith("jdbc:"):
+        return url, {}
+    parts = urlsplit(url)
+    if parts.scheme not in ("postgres", "postgresql"):
+        raise ValueError(f"not a PostgreSQL URL: scheme {parts.scheme!r}")
+    host = parts.netloc.rpartition("@")[2]
+    login = {"user": parts.username, "password": parts.password}
+    query = f"?{parts.query}" if parts.query else ""
+    return f"jdbc:postgresql://{host}{parts.path}{query}", {k: unquote(v) for k, v in login.items() if v is not None}
+
+
 def sync_native(
     dim: DataFrame,
     fct: DataFrame,
@@ -135,12 +151,12 @@ def sync_native(
 ) -> dict[str, int]:
     """Replaces both operational tables with the marts in their own types
     plus a ``synced_at`` timestamp, without keys (repeated rows allowed)."""
-    target = url or database_url()
+    target, login = jdbc_target(url or database_url())
     written = {}
     for df, table in [
         (export.native_copy(dim, synced_at), export.CUSTOMER_PROFILES_TABLE),
         (export.native_copy(fct, synced_at), export.DAILY_METRICS_TABLE),
     ]:
-        write_jdbc(df, target, table, properties)
+        write_jdbc(df, target, table, {**login, **(properties or {})})
         written[table] = df.count()
     return written
