@@ -14,6 +14,7 @@ from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
@@ -73,9 +74,10 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
 
 
 @lru_cache(4)
-def token_bytes(ranks: bytes) -> dict[int, bytes]:
-    """The bytes of each token id."""
-    return {int(b): base64.b64decode(a) for a, b in (line.split() for line in ranks.splitlines() if line)}
+def token_bytes(ranks: bytes) -> pa.BinaryArray:
+    """The bytes of each token id, at the place of the id."""
+    known = {int(b): base64.b64decode(a) for a, b in (line.split() for line in ranks.splitlines() if line)}
+    return pa.array([known.get(i) for i in range(max(known) + 1)], pa.binary())
 
 
 def _pack(parts: list[np.ndarray] | list[bytes]) -> bytes:
@@ -187,6 +189,13 @@ def _reassemble(texts: pa.Table, answers: pa.Table, n: int) -> pa.Table:
     return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(offsets, np.concatenate(parts))})
 
 
-def decode(ids: list[int] | np.ndarray, ranks: bytes) -> bytes:
-    """The bytes that token ids stand for, from the table of token bytes."""
-    return b"".join(map(token_bytes(ranks).__getitem__, ids))
+def decode(ids: pa.ListArray, ranks: bytes) -> pa.BinaryArray:
+    """The bytes that each list of token ids stands for, joined from the table of token bytes."""
+    return join_tokens(ids, token_bytes(ranks), b"")
+
+
+def join_tokens(ids: pa.ListArray, table: pa.Array, between: bytes | str) -> pa.Array:
+    """Look every id up in a table and join the entries of each list."""
+    found = table.take(ids.flatten())
+    offsets = ids.offsets.to_numpy()
+    return pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], found), between)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmarts.llm.byte_bpe import decode, encode
+from sparkmarts.llm.byte_bpe import decode, encode, join_tokens, token_bytes
 from sparkmarts.llm.language import identify, learn_profiles
 from sparkmarts.llm.mixing import mix_sources
 from sparkmarts.llm.neighbours import nearest
@@ -17,7 +20,6 @@ from sparkmarts.llm.quality import fit_quality, score_quality
 from sparkmarts.llm.secret_scan import find_secrets
 from sparkmarts.llm.simhash import simhash_groups
 from sparkmarts.llm.substring_dedup import remove_repeated_passages
-from sparkmarts.llm.tables import map_rows
 from sparkmarts.llm.token_files import read_tokens, write_token_files
 from sparkmarts.llm.winnowing import compare_with_next
 from sparkmarts.workspace import Workspace
@@ -113,17 +115,20 @@ def byte_bpe(spark: SparkSession, folder: str, tokenizers: str | None = None) ->
 
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
-    numbers = [str(i) for i in range(ranks.count(b"\n") + 1)]
-
-    def digest(doc_id: int | None, ids: list[int]) -> dict:
-        return {
-            "doc_id": doc_id,
-            "n_tokens": len(ids),
-            "ids_sha256": sha256(",".join(map(numbers.__getitem__, ids)).encode()).hexdigest(),
-            "decoded_sha256": sha256(decode(ids, ranks)).hexdigest(),
-        }
-
-    return map_rows(encode(docs, ranks), digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = pa.array(map(str, range(len(token_bytes(ranks)))))
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                ids = part["ids"]
+                columns = [part["doc_id"], pc.list_value_length(ids).cast("int64")]
+                for texts in (join_tokens(ids, numbers, ","), decode(ids, ranks)):
+                    columns.append(pa.array([sha256(x.as_buffer()).hexdigest() for x in texts], pa.string()))
+                yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return encode(docs, ranks).mapInArrow(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
