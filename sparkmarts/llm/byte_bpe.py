@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.llm.rolling import mix, run_hashes
-from sparkmarts.llm.tables import row_values
+from sparkmarts.llm.tables import packed, row_values
 
 #: Split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -117,7 +117,7 @@ def encode(docs: DataFrame, ranks: bytes, buckets: int | None = None) -> DataFra
     n = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n)).cast("int").alias("bucket")
     texts = docs.select(bucket, F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.mapInArrow(_compress, "bucket int, doc_id long, text binary").repartition(n, "bucket")
+    texts = packed(texts, "text").repartition(n, "bucket")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, dict[int, str]] = {}
@@ -156,12 +156,6 @@ def encode(docs: DataFrame, ranks: bytes, buckets: int | None = None) -> DataFra
     return together.applyInArrow(lambda x, y: _reassemble(x, y, n), "doc_id long, ids array<int>")
 
 
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        packed = [zstandard.compress(text.encode(), 3) for (text,) in row_values(batch.select(["text"]))]
-        yield pa.record_batch([batch["bucket"], batch["doc_id"], pa.array(packed, pa.binary())], ["bucket", "doc_id", "text"])
-
-
 def _reassemble(texts: pa.Table, answers: pa.Table, n: int) -> pa.Table:
     """Put the ids of each word in the places where the word stands.
 

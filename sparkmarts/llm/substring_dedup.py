@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.llm.rolling import gram_hashes, split_words, window_minima
-from sparkmarts.llm.tables import map_rows, per_key, row_values, saved
+from sparkmarts.llm.tables import map_rows, packed, per_key, row_values, saved, unpacked
 
 PHRASE_WORDS = 8
 SHARD_BYTES = 4_000_000
@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     # Both joins below use this never-null key, so that they share one shuffle of the texts.
-    keyed = docs.withColumn("key", F.coalesce("doc_id", F.lit(-(2**63))))
+    keyed = packed(docs.withColumn("key", F.coalesce("doc_id", F.lit(-(2**63)))), "text")
     phrases = saved(docs.where("doc_id IS NOT NULL").mapInArrow(_phrases(window), "phrase long, doc_id long"), "phrases")
     recurring = per_key(phrases, "phrase", F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     held = phrases.join(recurring.where("first < last").select("phrase"), "phrase")
@@ -82,8 +82,7 @@ def _windows(window: int):
 
     def shard(docs: list[tuple]) -> pa.RecordBatch:
         automaton, read = ahocorasick.Automaton(), []
-        for doc_id, text, phrases in docs:
-            data = text.encode()
+        for doc_id, data, phrases in docs:
             words = data.split()
             hashes = split_words(data)[2]
             grams = gram_hashes(hashes, PHRASE_WORDS)
@@ -109,9 +108,9 @@ def _windows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, size = [], 0
         for batch in batches:
-            for row in row_values(batch):
-                docs.append(row)
-                size += len(row[1])
+            for doc_id, text, phrases in row_values(batch):
+                docs.append((doc_id, unpacked(text), phrases))
+                size += len(docs[-1][1])
                 if size >= SHARD_BYTES:
                     yield shard(docs)
                     docs, size = [], 0
@@ -122,8 +121,8 @@ def _windows(window: int):
 
 
 def _cut(window: int):
-    def cut(doc_id: int | None, text: str | None, starts: list[int] | None) -> dict:
-        words = (text or "").encode().split()
+    def cut(doc_id: int | None, text: bytes | None, starts: list[int] | None) -> dict:
+        words = unpacked(text).split()
         gone = np.zeros(len(words) + 1, np.int32)
         np.add.at(gone, starts or [], 1)
         np.subtract.at(gone, np.array(starts or [], np.int64) + window, 1)

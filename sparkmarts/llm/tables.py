@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from sparkmarts.workspace import Workspace
 
@@ -46,6 +47,25 @@ def map_rows(df: DataFrame, work: Callable[..., dict | None], schema: str) -> Da
     return df.mapInArrow(run, schema)
 
 
+def packed(df: DataFrame, column: str) -> DataFrame:
+    """Compress a text column, so that shuffles of it move and store less; null stays null."""
+    schema = StructType([StructField(column, BinaryType()) if f.name == column else f for f in df.schema])
+    names = df.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = row_values(batch.select([column]))
+            small = pa.array([None if t is None else zstandard.compress(t.encode(), 3) for (t,) in texts], pa.binary())
+            yield pa.record_batch([small if name == column else batch[name] for name in names], names)
+
+    return df.mapInArrow(run, schema)
+
+
+def unpacked(data: bytes | None) -> bytes:
+    """The UTF-8 text of a packed value; none for null."""
+    return b"" if data is None else zstandard.decompress(data)
+
+
 def row_values(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of an Arrow batch, converted a few hundred at a time."""
     for start in range(0, batch.num_rows, 256):
