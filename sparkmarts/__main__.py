@@ -1,6 +1,7 @@
-"""Run one job: ``python -m sparkmarts <job> <source_dir> [rows_to_show] [now]``.
+"""Run one job: ``python -m sparkmarts <job> <source_dir> [rows_to_show] [name=value ...]``.
 
-``now`` (``2026-07-01 00:00:00``) is the clock of jobs that look for future orders.
+``now="2026-07-01 00:00:00"`` sets the clock of jobs that look for future
+orders; ``store=<folder>`` lets a job continue from its last run there.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ def main(argv: list[str]) -> int:
         print(__doc__)
         return 2
     spark = SparkSession.builder.appName(f"sparkmarts-{argv[0]}").getOrCreate()
-    clock = {"now": argv[3]} if len(argv) > 3 else {}
-    result = getattr(jobs, argv[0])(spark, argv[1], **clock)
+    options = dict(option.split("=", 1) for option in argv[3:])
+    result = getattr(jobs, argv[0])(spark, argv[1], **options)
     result.show(int(argv[2]) if len(argv) > 2 else 20, truncate=False)
     return 0
 

@@ -5,8 +5,10 @@ shop sources (``shop_customers.parquet``, ``shop_orders.parquet``,
 
 Jobs that write (tables, lakes, histories, stream checkpoints) do so below a
 fresh run folder of the session's shared checkpoint folder; see
-``sparkmarts.workspace``.  Run one from the command line with
-``python -m sparkmarts <job> <source_dir>``.
+``sparkmarts.workspace``.  Those that take a storage root, ``store``, keep
+their tables and checkpoints there instead and continue from them on the next
+call; the session's catalog must remember the tables between calls.  Run a job
+from the command line with ``python -m sparkmarts <job> <source_dir>``.
 """
 
 from __future__ import annotations
@@ -252,40 +254,44 @@ def _write_orders_lake(spark: SparkSession, source_dir: str, ws: Workspace) -> s
     return root
 
 
-def orders_lake_write(spark: SparkSession, source_dir: str) -> DataFrame:
+def _orders_lake(spark: SparkSession, source_dir: str, store: str | None) -> DataFrame:
+    """Staged orders of the lake that ``orders_lake_write`` keeps below
+    ``store``; without one, of a lake written for this call."""
+    ws = Workspace.for_run(spark, "orders_lake", store)
+    root = ws.path("lake", "orders") if store else _write_orders_lake(spark, source_dir, ws)
+    return staging.stg_lake_orders(read_lake(spark, root))
+
+
+def orders_lake_write(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Writes the raw orders into a year/month lake and reports the rows
     stored per partition."""
-    ws = Workspace.for_run(spark, "orders_lake")
+    ws = Workspace.for_run(spark, "orders_lake", store)
     lake = read_lake(spark, _write_orders_lake(spark, source_dir, ws))
     return lake.groupBy(
         F.col("year").cast("int").alias("order_year"), F.col("month").cast("int").alias("order_month")
     ).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def stg_lake_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_lake_orders(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Staged orders read back from the lake, partition values as columns."""
-    ws = Workspace.for_run(spark, "orders_lake")
-    return staging.stg_lake_orders(read_lake(spark, _write_orders_lake(spark, source_dir, ws)))
+    return _orders_lake(spark, source_dir, store)
 
 
-def read_lake_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_lake_month(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """One month of staged lake orders; only that month's folder is read."""
-    ws = Workspace.for_run(spark, "orders_lake")
-    lake = staging.stg_lake_orders(read_lake(spark, _write_orders_lake(spark, source_dir, ws)))
+    lake = _orders_lake(spark, source_dir, store)
     return lake.where((F.col("order_year") == LAKE_YEAR) & (F.col("order_month") == LAKE_MONTH))
 
 
-def lake_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
+def lake_partitions(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """The (year, month) partitions present in the orders lake."""
-    ws = Workspace.for_run(spark, "orders_lake")
-    lake = staging.stg_lake_orders(read_lake(spark, _write_orders_lake(spark, source_dir, ws)))
+    lake = _orders_lake(spark, source_dir, store)
     return lake.select("order_year", "order_month").distinct()
 
 
-def monthly_metrics_from_lake(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_metrics_from_lake(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Order metrics per lake partition."""
-    ws = Workspace.for_run(spark, "orders_lake")
-    lake = staging.stg_lake_orders(read_lake(spark, _write_orders_lake(spark, source_dir, ws)))
+    lake = _orders_lake(spark, source_dir, store)
     return metrics_by(lake, "order_year", "order_month")
 
 
@@ -341,9 +347,9 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, now: str = DATASET_N
     return pipeline.refresh_warehouse(spark, source_dir, now, ws.path("warehouse"))
 
 
-def daily_build(spark: SparkSession, source_dir: str, now: str = DATASET_NOW) -> DataFrame:
+def daily_build(spark: SparkSession, source_dir: str, now: str = DATASET_NOW, store: str | None = None) -> DataFrame:
     """The scheduled daily build; see ``plans.pipeline.daily_build``."""
-    ws = Workspace.for_run(spark, "daily_build")
+    ws = Workspace.for_run(spark, "daily_build", store)
     return pipeline.daily_build(spark, source_dir, now, ws.path("warehouse"), ws.database(spark))
 
 
@@ -374,9 +380,9 @@ def _stream_glob(source_dir: str, name: str) -> str:
     return source_path(source_dir, name)[: -len(".parquet")] + "*.parquet"
 
 
-def cdc_current_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def cdc_current_orders_stream(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """The change log consumed as a stream into a current-state table."""
-    ws = Workspace.for_run(spark, "cdc_stream")
+    ws = Workspace.for_run(spark, "cdc_stream", store)
     table = f"{ws.database(spark)}.orders_cdc_current"
     return run_cdc_stream(
         spark,
@@ -428,12 +434,14 @@ def sync_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return align_columns(stored, _orders(spark, source_dir).schema)
 
 
-def orders_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Two incremental runs: the rows landed before the split, then all."""
-    ws = Workspace.for_run(spark, "orders_incremental")
+def orders_incremental_load(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Two incremental runs: the rows landed before the split, then all.
+    With a storage root, one run that continues the table stored there."""
+    ws = Workspace.for_run(spark, "orders_incremental", store)
     table = f"{ws.database(spark)}.fct_orders_incremental"
     rows = _orders_landed(spark, source_dir)
-    incremental.run_incremental(spark, table, incremental.landed_before(rows, SECOND_LOAD_FROM), ws.path("tables"))
+    if not store:
+        incremental.run_incremental(spark, table, incremental.landed_before(rows, SECOND_LOAD_FROM), ws.path("tables"))
     return incremental.run_incremental(spark, table, rows, ws.path("tables"))
 
 
@@ -457,9 +465,9 @@ def incremental_gap_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.gap_audit(incremental.full_reload(rows), replayed)
 
 
-def incremental_load_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_load_stream(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """The landing table consumed as a stream into the keyed orders table."""
-    ws = Workspace.for_run(spark, "orders_stream")
+    ws = Workspace.for_run(spark, "orders_stream", store)
     table = f"{ws.database(spark)}.orders"
     return run_incremental_stream(
         spark, _stream_glob(source_dir, "shop_orders"), table, ws.path("checkpoint"), ws.path("tables")
@@ -482,9 +490,16 @@ def _history_in_one_pass(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_history.history_from_extracts(read_raw(spark, source_dir, "customer_extracts"))
 
 
-def customers_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type 2 customer history over every monthly extract."""
-    return _history(spark, source_dir)
+def customers_snapshot(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Type 2 customer history over every monthly extract.  With a storage
+    root, only extracts newer than the history stored there are applied."""
+    if not store:
+        return _history(spark, source_dir)
+    ws = Workspace.for_run(spark, "customers_snapshot", store)
+    extracts = read_raw(spark, source_dir, "customer_extracts")
+    return customer_history.continue_history(
+        spark, f"{ws.database(spark)}.customers_snapshot", extracts, ws.path("tables")
+    )
 
 
 def customers_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -98,10 +98,13 @@ def scd2_from_snapshots(
     the next version opens.
 
     One shuffle on the key and one sort per key; both windows share them.  A
-    key has at most one row per snapshot, which bounds each sort.
+    key has at most one row per snapshot, which bounds each sort.  The windows
+    are also partitioned by a hash of the key: that changes no group, but a
+    later join on the key then shuffles the history too, which is what lets
+    adaptive execution split a hot key of the other side.
     """
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(ts_col)
+    w = Window.partitionBy(*keys, F.pmod(F.hash(*keys), F.lit(2))).orderBy(ts_col)
     first = F.row_number().over(w) == 1
     changed = first
     for c in watched:
@@ -130,7 +133,8 @@ def point_in_time_join(
     fact row is kept once (versions of a key do not overlap).
 
     An equi-join on the key with a range condition; AQE splits a skewed key
-    (for example a guest account with many orders) on the fact side.
+    (for example a guest account with many orders) on the fact side, provided
+    that ``history`` is stored or comes from ``scd2_from_snapshots``.
     """
     keys = list(keys)
     h = history.select(

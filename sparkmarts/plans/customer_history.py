@@ -95,6 +95,20 @@ def build_history(
     return result
 
 
+def continue_history(spark: SparkSession, table: str, extracts: DataFrame, location_root: str) -> DataFrame:
+    """Brings history table ``table`` up to date: applies every extract newer
+    than it, or backfills all of them in one pass when there is no table yet
+    (the same rows as applying them one by one)."""
+    store = history_table(spark, table, location_root)
+    if not store.exists():
+        return store.replace(history_from_extracts(extracts))
+    history = store.read()
+    newest = history.agg(F.max(VALID_FROM)).first()[0]
+    for at in extract_times(extracts if newest is None else extracts.where(F.col("extracted_at") > ts_literal(newest))):
+        history = snapshot_run(spark, table, extracts, at, location_root)
+    return history
+
+
 def country_at_order(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Each staged order row with the customer's country as it was at the
     order time (NULL when no version matches)."""

@@ -182,18 +182,7 @@ def daily_build(
                   incremental.run_incremental(spark, orders_table, landed, location_root), None))
     history_table = f"{database}.customers_snapshot"
     extracts = read_raw(spark, source_dir, "customer_extracts")
-    stored = spark.table(history_table) if spark.catalog.tableExists(history_table) else None
-    if stored is None:
-        # First build: backfill every extract in one pass (the same rows as
-        # applying them one by one).
-        store = customer_history.history_table(spark, history_table, location_root)
-        history = store.replace(customer_history.history_from_extracts(extracts))
-    else:
-        newest = stored.agg(F.max("valid_from")).first()[0]
-        history = stored
-        for at in customer_history.extract_times(extracts):
-            if newest is None or at > newest:
-                history = customer_history.snapshot_run(spark, history_table, extracts, at, location_root)
+    history = customer_history.continue_history(spark, history_table, extracts, location_root)
     steps.append(("customers_snapshot", "table", "built", history, None))
     log = read_raw(spark, source_dir, "order_change_log")
     steps.append(("stg_orders_cdc_current", "view", "built",

@@ -22,6 +22,9 @@ from sparkmarts.plans.cdc import EVENT_COLUMNS, EVENT_ORDER, current_state_colum
 from sparkmarts.sources.partitioned import PartitionedTable
 from sparkmarts.sources.schemas import ORDER_CHANGE_LOG
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def latest_events_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming latest event per order from change-log Parquet files under
@@ -70,16 +73,25 @@ def run_cdc_stream(
             rows = changes_feed(spark, changes_path).where(F.col("batch_id") == batch_id).drop("batch_id")
         if store.exists():
             store.merge(rows, lambda stored, increment: upsert(stored, increment, ["order_id"]), stored_rows)
+        elif batch_id:
+            raise RuntimeError(f"{table} is gone, though the checkpoint has seen earlier files; start both anew")
         else:
             store.replace(rows)
 
-    query = (
-        changed.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    # One state row per order, kept on disk rather than on the heap.  The query
+    # copies the session's settings as it starts.
+    provider = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    try:
+        query = (
+            changed.writeStream.outputMode("update")
+            .foreachBatch(merge)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(STATE_PROVIDER, provider)
     query.awaitTermination()
     return store.read()
 

@@ -46,6 +46,8 @@ def run_incremental_stream(
         rows = latest_per_key(batch, KEY, VERSION)
         if store.exists():
             store.merge(rows, lambda stored, increment: upsert_newer(stored, increment, KEY, VERSION))
+        elif batch_id:
+            raise RuntimeError(f"{table} is gone, though the checkpoint has seen earlier files; start both anew")
         else:
             store.replace(rows)
 
