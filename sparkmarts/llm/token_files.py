@@ -24,74 +24,60 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sparkmarts.llm.tables import map_rows, row_values, saved
 
-#: A character that is a word and a token of its own between blanks.
-MARK = b"\x01"
+#: Letters below this code point never change under Unicode normalisation.
+LATIN_END = 0x250
 FRAME_BYTES = 1 << 20
 FILE_CHARS = 32_000_000
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _INDEX = "part int, file string, frame int, at long, before long, n_tokens long, doc_id long"
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that never joins text across white space.
+class WordEncoder(dict):
+    """Encodes texts with a tokenizer that lowers case and never joins text across white space.
 
-    Remembers the ids of words it has met, up to two generations of ``most``.
+    Maps words to their ids as little-endian 32-bit integers, and remembers up
+    to two generations of ``most`` words.  A word of Latin letters is one piece
+    for the tokenizer's model and goes straight to it; other words take the
+    tokenizer's whole path.
     """
 
     def __init__(self, definition: bytes, most: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.encode_special_tokens = True
-        self.most, self.known, self.older = most, {}, {}
-        (self.mark,) = self._ids(MARK)
+        self.model = self.tokenizer.model
+        written = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.latin = {i: written(chr(i))[0][0] for i in range(LATIN_END) if chr(i).isalpha()}
+        self.most, self.older = most, {}
 
     def encode(self, text: str) -> bytes:
-        """Ids of the text as little-endian 32-bit integers."""
-        words = text.encode().split()
-        if len(self.known) > self.most:
-            self.known, self.older = {}, self.known
-        new = set(words).difference(self.known)
-        for word in [w for w in new if w in self.older]:
-            self.known[word] = self.older[word]
-            new.remove(word)
-        if new:
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: set[bytes]) -> None:
-        parts = {word: self._parts(word) for word in words}
-        need = list({p for own in parts.values() for p in own if p not in self.known})
-        # Words go in together, as the tokenizer's cost is mostly per call, with a mark between them.
-        plain = [p for p in need if MARK not in p]
-        for start in range(0, len(plain), 64):
-            group = plain[start : start + 64]
-            ids = np.array(self._ids((b" " + MARK + b" ").join(group)), "<u4")
-            edges = np.flatnonzero(ids == self.mark)
-            self.known.update(zip(group, (x.tobytes() for x in self._split(ids, edges)), strict=True))
-        self.known.update((p, np.array(self._ids(p), "<u4").tobytes()) for p in need if MARK in p)
-        self.known.update((word, b"".join(map(self.known.__getitem__, own))) for word, own in parts.items())
-
-    def _ids(self, text: bytes) -> list[int]:
-        return self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
-
-    @staticmethod
-    def _split(ids: np.ndarray, edges: np.ndarray) -> Iterator[np.ndarray]:
-        for a, b in zip([-1, *edges.tolist()], [*edges.tolist(), len(ids)], strict=True):
-            yield ids[a + 1 : b]
-
-    @staticmethod
-    def _parts(word: bytes) -> tuple[bytes, ...]:
-        """Forms with the same ids: ASCII letters in lower case, punctuation after a letter apart."""
-        if word.isascii():
-            word = word.lower()
-        head = word.rstrip(b".,;:!?")
-        if head == word or not head:
-            return (word,)
-        last = head[-2:].decode(errors="ignore")[-1:]
-        return (head, word[len(head) :]) if last.isalnum() and last < "\u0250" else (word,)
+        """Ids of the whole text."""
+        if len(self) > self.most:
+            self.older = dict(self)
+            self.clear()
+        return b"".join(map(self.__getitem__, text.encode().lower().split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            head = word.rstrip(b".,;:!?")
+            letters = head.decode().lower()
+            if not letters.isalpha() or max(letters) >= chr(LATIN_END):
+                ids = _packed_ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+            elif head == word:
+                ids = _packed_ids([token.id for token in self.model.tokenize(letters.translate(self.latin))])
+            else:  # punctuation after a letter is a piece of its own
+                ids = self[head] + self[word[len(head) :]]
+        self[word] = ids
+        return ids
+
+
+def _packed_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(2)
