@@ -1,9 +1,9 @@
 """The warehouse's declared data assertions.
 
 Twenty-nine assertions over the staged relations and the two marts.  Each
-relation is scanned once for all of its row-level assertions (one aggregate
-of conditional counts); uniqueness and relationships add one aggregate or
-anti join each.  Shared inputs appear once in the combined plan, so Spark
+relation is scanned once for its uniqueness and all of its row-level
+assertions (conditional counts per key, then their totals); relationships add
+one anti join each.  Shared inputs appear once in the combined plan, so Spark
 reuses their scans and shuffles.
 """
 
@@ -149,8 +149,9 @@ def assertion_failures(
     """(relation, check_name, failures) for every declared assertion whose
     relations are given: repeated key values for uniqueness, violating rows
     otherwise.  The declarations default to the shop warehouse's; pass your
-    own to check other relations the same way.  Row-level assertions of one
-    relation share a single aggregate over it."""
+    own to check other relations the same way.  Uniqueness and row-level
+    assertions of one relation share a single pass: counts per key value, then
+    their totals."""
     not_null = NOT_NULL if not_null is None else not_null
     unique = UNIQUE if unique is None else unique
     relationships = RELATIONSHIPS if relationships is None else relationships
@@ -159,6 +160,11 @@ def assertion_failures(
     for rel, df in relations.items():
         counts = {f"not_null_{c}": F.count_if(F.col(c).isNull()) for c in not_null.get(rel, [])}
         counts.update({name: F.count_if(cond) for name, cond in rows.get(rel, {}).items()})
+        if rel in unique:
+            key = unique[rel]
+            df = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), *[agg.alias(name) for name, agg in counts.items()])
+            counts = {name: F.coalesce(F.sum(name), F.lit(0)) for name in counts}
+            counts[f"unique_{key}"] = F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1))
         if counts:
             wide = df.agg(*[agg.alias(name) for name, agg in counts.items()])
             parts.append(
@@ -166,15 +172,6 @@ def assertion_failures(
                     F.lit(rel).alias("relation"), "check_name", "failures"
                 )
             )
-        if rel in unique:
-            key = unique[rel]
-            parts.append(
-                check_unique(df, [key]).agg(
-                    F.lit(rel).alias("relation"),
-                    F.lit(f"unique_{key}").alias("check_name"),
-                    F.count(F.lit(1)).alias("failures"),
-                )
-            )
     for child, col, parent, field in relationships:
         if child in relations and parent in relations:
             orphans = check_relationship(relations[child], col, relations[parent], field)
