@@ -1,14 +1,14 @@
 """Approximate nearest neighbours by inner product over balanced posting lists.
 
 Vectors are divided into lists around centroids of even weight.  A vector near
-the border of several lists is stored in each of them.  Centroids are found
-through a neighbour graph held in memory; a query opens the lists whose
-centroids are not much farther than the nearest one, and compares exactly
-within them.
+the border of several lists is stored in each of them, found through a neighbour
+graph of the centroids held in memory.  A query opens every list whose centroid
+is not much farther than the nearest one, and compares exactly within them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,6 +58,12 @@ class ListIndex:
         within = away <= ratio**2 * away[:, :1] + 1e-12
         return [o[w] for o, w in zip(order, within, strict=True)]
 
+    def within(self, points: np.ndarray, ratio: float) -> list[np.ndarray]:
+        """Every list of each point whose centroid is within ``ratio`` times the least distance."""
+        away = np.square(points).sum(1)[:, None] + np.square(self.centroids).sum(1) - 2 * points @ self.centroids.T
+        least = np.maximum(away.min(1, keepdims=True), 0)
+        return [np.flatnonzero(x) for x in away <= ratio**2 * least + 1e-9 * self.largest**2]
+
 
 def fit_lists(sample: np.ndarray, lists: int, largest: float) -> ListIndex:
     """Divide a sample evenly by halving it at medians, then settle the centroids."""
@@ -106,7 +112,6 @@ def nearest(
     copies: int = 4,
     copy_ratio: float = 1.05,
     open_ratio: float = 1.3,
-    open_lists: int = 96,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query, itself left out.
 
@@ -118,7 +123,9 @@ def nearest(
 
     Centroids are fitted on the driver to at most ``fit_rows`` vectors chosen by
     a hash of their id; every vector is stored, in up to ``copies`` lists.  A
-    query opens up to ``open_lists`` lists.
+    query opens all lists within ``open_ratio`` times the distance of its nearest
+    one, however many these are: vectors without clusters have their neighbours
+    spread over a large share of the lists.
     """
     vectors, queries = (usable(x, "embedding").select("vec_id", "embedding") for x in (vectors, queries))
     length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
@@ -128,13 +135,13 @@ def nearest(
     lists = max(1, min(n // list_size, len(sample) // 8))
     index = fit_lists(np.array(sample or [[0.0]], np.float64), lists, largest or 0.0)
 
-    def placed(steps: int, ratio: float, most: int):
+    def placed(lists_of: Callable[[np.ndarray], list[np.ndarray]]):
         def run(batches):
             for batch in batches:
                 for start in range(0, batch.num_rows, 256):
                     part = batch.slice(start, 256)
                     points = index.lift(np.array(part["embedding"].to_pylist(), np.float64))
-                    own = index.near(points, steps, ratio, most)
+                    own = lists_of(points)
                     rows = np.repeat(np.arange(len(own)), [len(x) for x in own])
                     yield pa.record_batch(
                         [pa.array(np.concatenate(own), pa.int32()), part["vec_id"].take(pa.array(rows)), part["embedding"].take(pa.array(rows))],
@@ -143,8 +150,8 @@ def nearest(
 
         return run
 
-    stored = saved(vectors.mapInArrow(placed(32, copy_ratio, copies), schema), "postings")
-    asked = saved(queries.mapInArrow(placed(2 * open_lists, open_ratio, open_lists), schema), "postings")
+    stored = saved(vectors.mapInArrow(placed(lambda x: index.near(x, 32, copy_ratio, copies)), schema), "postings")
+    asked = saved(queries.mapInArrow(placed(lambda x: index.within(x, open_ratio)), schema), "postings")
     sizes = stored.groupBy("list").agg(F.ceil(F.count("*") / PIECE).alias("pieces"))
     asking = asked.groupBy("list").agg(F.ceil(F.count("*") / PIECE).alias("asking"))
     sizes = F.broadcast(sizes.join(asking, "list"))
