@@ -4,7 +4,8 @@ Entropy balancing: every document starts at a rate of one copy, and rates move
 as little as they can (in relative entropy) so that each source's words meet
 its target.  The solution tilts a document's rate exponentially with its size,
 up to a cap; one multiplier for each source is found by Newton's method on the
-convex dual, each iteration one aggregation over the sizes in the corpus.  The
+convex dual, each iteration one aggregation over the sizes in the corpus, until
+every source's words are within a millionth of its target.  The
 rates are then rounded to whole copies so that the rounding errors of a source
 cancel out.
 """
@@ -18,6 +19,7 @@ from sparkmarts.llm.tables import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 4096
+MISSED = 1e-6
 
 
 def word_count(text: Column) -> Column:
@@ -61,7 +63,8 @@ def mix_sources(
     ``source_size``, ``target``, ``copies`` (0 to ``most``) and ``taken``
     (copies times size).  Empty and null texts have size 0 and are taken 0
     times; a null source is a source of its own.  Ties are broken by a hash of
-    the doc_id, so reruns agree; of rows that also share their doc_id, size and
+    the doc_id, so reruns agree; ``rounds`` is how many iterations run between
+    two looks at what sources still miss.  Of rows that also share their doc_id, size and
     source, it is open which one gets an odd copy.
     """
     sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixture")
@@ -86,7 +89,9 @@ def solve_tilts(classes: DataFrame, targets: DataFrame, most: int, rounds: int)
     """``tilt`` and ``scale`` of each source: a document's rate is exp(tilt * size / scale), capped.
 
     ``classes`` counts documents by source and size.  Newton steps that leave
-    the interval known to hold the solution are replaced by halving it.
+    the interval known to hold the solution are replaced by halving it.  After
+    every ``rounds`` steps the state is written, until each source misses its
+    target by at most ``MISSED`` of it, or its interval is too narrow to matter.
     """
     ranges = classes.groupBy("source").agg(
         F.min("size").alias("least"), (F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("scale")
@@ -97,18 +102,24 @@ def solve_tilts(classes: DataFrame, targets: DataFrame, most: int, rounds: int)
     state = state.select("r.source", "scale", "target", F.least(far, F.lit(0.0)).alias("low"), F.greatest(far, F.lit(0.0)).alias("high"))
     state = state.withColumn("tilt", F.when(F.col("low") < 0, F.col("low") / 8).otherwise(F.col("high") / 8))
     keys = ["source", "scale", "target", "low", "high", "tilt"]
-    for _ in range(rounds):
-        joined = classes.alias("c").join(F.broadcast(state).alias("s"), F.expr("c.source <=> s.source"))
-        joined = joined.select(*(f"s.{k}" for k in keys), "size", "n", (F.col("size") / F.col("scale")).alias("x"))
-        words = F.col("n") * F.col("size")
-        free = F.when(_rate(most) < most, words * F.col("x") * _rate(most)).otherwise(0.0)
-        sums = joined.groupBy(*keys).agg((F.sum(words * _rate(most)) - F.col("target")).alias("over"), F.sum(free).alias("slope"))
-        sums = sums.withColumn("low", F.when(F.col("over") < 0, F.col("tilt")).otherwise(F.col("low")))
-        sums = sums.withColumn("high", F.when(F.col("over") > 0, F.col("tilt")).otherwise(F.col("high")))
-        step = F.col("tilt") - F.col("over") / F.nullif("slope", F.lit(0.0))
-        inside = (step > F.col("low")) & (step < F.col("high"))
-        tilt = F.when(F.col("over") == 0, F.col("tilt")).when(inside, step).otherwise((F.col("low") + F.col("high")) / 2)
-        state = sums.withColumn("tilt", tilt).select(*keys)
+    met = F.abs("over") <= MISSED * F.col("target")
+    narrow = F.col("high") - F.col("low") <= 1e-12 * F.greatest(F.lit(1.0), F.abs("tilt"))
+    while True:
+        for _ in range(rounds):
+            joined = classes.alias("c").join(F.broadcast(state).alias("s"), F.expr("c.source <=> s.source"))
+            joined = joined.select(*(f"s.{k}" for k in keys), "size", "n", (F.col("size") / F.col("scale")).alias("x"))
+            words = F.col("n") * F.col("size")
+            free = F.when(_rate(most) < most, words * F.col("x") * _rate(most)).otherwise(0.0)
+            sums = joined.groupBy(*keys).agg((F.sum(words * _rate(most)) - F.col("target")).alias("over"), F.sum(free).alias("slope"))
+            sums = sums.withColumn("low", F.when(F.col("over") < 0, F.col("tilt")).otherwise(F.col("low")))
+            sums = sums.withColumn("high", F.when(F.col("over") > 0, F.col("tilt")).otherwise(F.col("high")))
+            step = F.col("tilt") - F.col("over") / F.nullif("slope", F.lit(0.0))
+            inside = (step > F.col("low")) & (step < F.col("high"))
+            tilt = F.when(met, F.col("tilt")).when(inside, step).otherwise((F.col("low") + F.col("high")) / 2)
+            state = sums.withColumn("settled", met | narrow).withColumn("tilt", tilt).select(*keys, "settled")
+        state = saved(state, "mixture")
+        if state.where("NOT settled").isEmpty():
+            break
     return state.select("source", "scale", F.round("tilt", 9).alias("tilt"))
 
 
