@@ -59,6 +59,16 @@ def timestamp_text(c: str | Column) -> Column:
     return col(c).cast("string")
 
 
+def text_label(c: str | Column) -> Column:
+    """Text for a report; ``N/A`` when NULL or empty."""
+    return F.coalesce(F.nullif(col(c), F.lit("")), F.lit("N/A"))
+
+
+def date_label(c: str | Column) -> Column:
+    """The first ten characters of a date or timestamp; ``-`` when NULL or empty."""
+    return F.coalesce(F.nullif(F.substring(col(c).cast("string"), 1, 10), F.lit("")), F.lit("-"))
+
+
 def ts_literal(value: str | dt.datetime) -> Column:
     """A zone-less timestamp literal from ISO text or a naive datetime."""
     return F.lit(str(value)).cast("timestamp_ntz")

@@ -236,3 +236,11 @@ def test_custom_assertions(spark):
         ("payments", "unique_id"): 1,
         ("payments", "positive_amount"): 1,
     }
+
+
+def test_report_labels(spark):
+    from sparkmarts.functions.scalars import date_label, text_label
+
+    df = spark.createDataFrame([("DE", "2026-03-01 10:00:00"), ("", ""), (None, None)], "country string, at string")
+    found = df.select(text_label("country"), date_label("at"), date_label(df.at.try_cast("timestamp_ntz"))).collect()
+    assert [tuple(r) for r in found] == [("DE", "2026-03-01", "2026-03-01"), ("N/A", "-", "-"), ("N/A", "-", "-")]
