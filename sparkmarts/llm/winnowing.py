@@ -25,9 +25,10 @@ from sparkmarts.llm.tables import row_values
 BUCKET_CHARS = 8_000_000
 
 
-def winnow(text: str | None, gram: int = 20, window: int = 81) -> tuple[np.ndarray, np.ndarray]:
+def winnow(text: str | None, gram: int = 10, window: int = 21) -> tuple[np.ndarray, np.ndarray]:
     """Hashes (32 bits) and positions of a text's fingerprint, in order of position.
 
+    By default any shared passage of 30 characters, about a short sentence, shows.
     A text shorter than one k-gram is hashed whole; an empty or null one has none.
     """
     points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
