@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from hashlib import sha256
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from sparkmarts.llm.byte_bpe import decode, encode, join_tokens, token_bytes
 from sparkmarts.llm.language import identify, learn_profiles
+from sparkmarts.llm.main_text import extract_main_text
+from sparkmarts.llm.manifest import folded, manifest, row_digest, siblings
 from sparkmarts.llm.mixing import mix_sources
 from sparkmarts.llm.neighbours import nearest
 from sparkmarts.llm.quality import fit_quality, score_quality
@@ -21,6 +24,7 @@ from sparkmarts.llm.secret_scan import find_secrets
 from sparkmarts.llm.simhash import simhash_groups
 from sparkmarts.llm.substring_dedup import remove_repeated_passages
 from sparkmarts.llm.token_files import read_tokens, write_token_files
+from sparkmarts.llm.whitening import whiten
 from sparkmarts.llm.winnowing import compare_with_next
 from sparkmarts.workspace import Workspace
 
@@ -143,3 +147,43 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
     index = write_token_files(read(spark, folder, "documents"), out, tokenizer_file("word_bpe_49k.json", tokenizers), 2)
     found = read_tokens(index)
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector on the four main components, one row a component."""
+    found = whiten(read(spark, folder, "embeddings"), components=4)
+    explained = F.array(*[F.lit(x) for x in found.explained])
+    rows = found.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(found.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        explained[F.col("at")].alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"),
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle root of the documents, with a proof of each.
+
+    As a test of the proofs, a third of the documents is checked with its text in
+    lower case; those that this alters don't lead to the root.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars")
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    altered = F.when(_remainder("doc_id", 3) == 0, row_digest(*fields, lower))
+    docs = read(spark, folder, "documents")
+    found = manifest(docs, "lang", "doc_id", row_digest(*fields, "text"), altered.alias("altered"))
+    found = found.withColumn("folded_root", folded(F.coalesce("altered", "leaf"), "proof"))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings("proof"), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without menus, adverts and comments."""
+    found = extract_main_text(read(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

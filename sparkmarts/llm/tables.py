@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -35,6 +35,24 @@ def per_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return df.groupBy(key, F.pmod(F.hash(key), F.lit(2)).alias("_half")).agg(*aggregates).drop("_half")
 
 
+def numbered(rows: DataFrame, group: str, *order: str) -> tuple[DataFrame, int]:
+    """Add each row's place in its group (``at``, from 0) and the group's number of rows (``n``).
+
+    Ranges of rows are sorted apart from each other; only their sizes, one row a
+    range and group, are added up.  Also returns the largest ``n``.
+    """
+    rows = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    # The upper bits of this number are the range, the lower 33 the place in it.
+    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "ranges")
+    rows = rows.withColumn("range", F.shiftright("row", 33)).withColumn("row", F.col("row").bitwiseAND(2**33 - 1))
+    ranges = rows.groupBy(group, "range").agg(F.min("row").alias("first"), F.count("*").alias("size"))
+    every = Window.partitionBy(group)
+    before = F.coalesce(F.sum("size").over(every.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = saved(ranges.select(group, "range", (before - F.col("first")).alias("shift"), F.sum("size").over(every).alias("n")), "ranges")
+    rows = rows.join(ranges, [group, "range"]).withColumn("at", F.col("row") + F.col("shift"))
+    return rows.drop("range", "row", "shift"), ranges.agg(F.max("n")).first()[0] or 0
+
+
 def map_rows(df: DataFrame, work: Callable[..., dict | None], schema: str) -> DataFrame:
     """Turn each row into one row of ``schema`` (None: no row) with a Python function."""
     arrow = to_arrow_schema(StructType.fromDDL(schema))
