@@ -101,3 +101,9 @@ def epoch_millis(c: str | Column) -> Column:
     the wall time as UTC (independent of the session time zone)."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MILLISECOND", epoch, col(c).cast("timestamp_ntz"))
+
+
+def from_epoch_millis(c: str | Column) -> Column:
+    """Epoch milliseconds as the ``timestamp_ntz`` of their UTC wall time."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MILLISECOND", col(c), epoch)

@@ -24,17 +24,21 @@ from sparkmarts.operators.merge import sync_columns as align_columns
 from sparkmarts.operators.merge import upsert
 from sparkmarts.plans import (
     cdc,
+    cohorts,
     customer_history,
+    dashboard,
     export,
     incremental,
     marts,
     metrics,
+    order_sketches,
     pipeline,
     quality,
+    quarantine,
     reports,
     staging,
 )
-from sparkmarts.sources.catalog import publish_table, publish_view
+from sparkmarts.sources.catalog import publish_table, publish_view, read_table
 from sparkmarts.sources.files import read_lake, read_raw, source_path, write_lake
 from sparkmarts.streaming.cdc_stream import run_cdc_stream
 from sparkmarts.streaming.incremental_stream import run_incremental_stream
@@ -44,6 +48,8 @@ from sparkmarts.workspace import Workspace
 # sync time stamped on exports.  Production runs pass their own clock.
 DATASET_NOW = "2026-07-01 00:00:00"
 SYNC_TIME = "2026-07-01 00:00:00"
+# Operational databases were last synced with what was there before this time.
+LAST_SYNC = "2026-06-01 00:00:00"
 # Landing time that splits the orders into an initial load and a later batch.
 SECOND_LOAD_FROM = "2026-01-01 00:00:00"
 # Cutoffs of the monthly incremental replay: first days of each month.
@@ -157,9 +163,30 @@ def approx_category_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.approx_category_orders(_orders(spark, source_dir), _lines(spark, source_dir))
 
 
+def daily_category_order_sketches(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Stores a distinct-order sketch for each day and category, and answers
+    each month from the stored sketches.  With a storage root, the orders are
+    added to the sketches stored there."""
+    ws = Workspace.for_run(spark, "order_sketches", store)
+    sketches = marts.daily_category_sketches(_orders(spark, source_dir), _lines(spark, source_dir))
+    table = order_sketches.add_sketches(spark, f"{ws.database(spark)}.order_sketches", sketches, ws.path("tables"))
+    return order_sketches.orders_by_month(table.read())
+
+
 # ---------------------------------------------------------------- reports
 
 
+def sales_dashboard(spark: SparkSession, database: str = "marts") -> DataFrame:
+    """All panels of the sales dashboard from the marts published last."""
+    dim, fct = (read_table(spark, f"{database}.{name}") for name in ("dim_customers", "fct_daily_sales"))
+    return dashboard.sales_dashboard(dim, fct, TOP_CUSTOMERS, TREND_DAYS)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each month's cohort come back in later months."""
+    return cohorts.customer_cohort_retention(incremental.full_reload(_orders_landed(spark, source_dir)))
+
+
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline numbers: customers, completed revenue, orders and mean lifetime spend."""
     return reports.kpi_summary(_dim(spark, source_dir))
@@ -347,6 +374,14 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, now: str = DATASET_N
     return pipeline.refresh_warehouse(spark, source_dir, now, ws.path("warehouse"))
 
 
+def refresh_with_quarantine(spark: SparkSession, source_dir: str, now: str = DATASET_NOW) -> DataFrame:
+    """Publishes the marts from the rows that pass every check, and reports the
+    rows set aside; see ``plans.quarantine``."""
+    ws = Workspace.for_run(spark, "refresh_with_quarantine")
+    rows, _ = quarantine.refresh_with_quarantine(spark, source_dir, now, ws.path("warehouse"), ws.database(spark))
+    return rows.groupBy("relation", "row_key", "reason").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def daily_build(spark: SparkSession, source_dir: str, now: str = DATASET_NOW, store: str | None = None) -> DataFrame:
     """The scheduled daily build; see ``plans.pipeline.daily_build``."""
     ws = Workspace.for_run(spark, "daily_build", store)
@@ -374,6 +409,11 @@ def cdc_current_orders_live(spark: SparkSession, source_dir: str) -> DataFrame:
     return cdc.cdc_current_state(read_raw(spark, source_dir, "order_change_log"), drop_deletes=True)
 
 
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which status each order had from when to when."""
+    return cdc.order_status_history(read_raw(spark, source_dir, "order_change_log"))
+
+
 def _stream_glob(source_dir: str, name: str) -> str:
     # A file source watches a folder or a glob; the glob takes the table's
     # file and any later files landed beside it under the same stem.
@@ -465,6 +505,15 @@ def incremental_gap_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.gap_audit(incremental.full_reload(rows), replayed)
 
 
+def incremental_load_audit_stored(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Orders where the stored incremental table ``table`` differs from a full
+    reload.  Only reads that table."""
+    ws = Workspace.for_run(spark, "orders_audit")
+    full = incremental.full_reload(_orders_landed(spark, source_dir))
+    full = publish_table(full, f"{ws.database(spark)}.full_reload", ws.path("tables"))
+    return incremental.stored_audit(full, read_table(spark, table))
+
+
 def incremental_load_stream(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """The landing table consumed as a stream into the keyed orders table."""
     ws = Workspace.for_run(spark, "orders_stream", store)
@@ -544,3 +593,32 @@ def customer_profiles_export(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_metrics_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily fact in portable types, stamped with the sync time."""
     return export.daily_metrics_export(_fct(spark, source_dir), SYNC_TIME)
+
+
+def reverse_etl_changes(spark: SparkSession, source_dir: str, since: str = LAST_SYNC) -> DataFrame:
+    """What changed in both exports since the last sync.  The changed rows, with
+    all export columns, are stored as tables named like their targets; rows in
+    conflict are reported, but not stored."""
+    ws = Workspace.for_run(spark, "reverse_etl_changes")
+    now = _staged(spark, source_dir)
+    then = now | {
+        "stg_customers": now["stg_customers"].where(F.col("created_at") < ts_literal(since)),
+        "stg_orders": incremental.landed_before(_orders_landed(spark, source_dir), since).drop("landed_at"),
+    }
+    profiles, daily = (
+        [build(marts_of(rel), SYNC_TIME) for rel in (then, now)]
+        for build, marts_of in (
+            (export.customer_profiles_export, lambda rel: marts.dim_customers(rel["stg_customers"], rel["stg_orders"])),
+            (export.daily_metrics_export, lambda rel: marts.fct_daily_sales(rel["stg_orders"], rel["stg_order_items"])),
+        )
+    )
+    found = {
+        export.CUSTOMER_PROFILES_TABLE: export.changed_rows(*profiles, export.CUSTOMER_PROFILES_KEY, SYNC_TIME),
+        export.DAILY_METRICS_TABLE: export.changed_rows(*daily, export.DAILY_METRICS_KEY, SYNC_TIME),
+    }
+    stored = {}
+    for target, changes in found.items():
+        changes = publish_table(changes, f"{ws.database(spark)}.all_changes_{target}", ws.path("tables"))
+        publish_table(changes.where("change <> 'conflict'"), f"{ws.database(spark)}.{target}", ws.path("tables"))
+        stored[target] = changes
+    return export.change_summary(*stored.values())

@@ -119,6 +119,28 @@ def scd2_from_snapshots(
     )
 
 
+def periods_from_events(
+    events: DataFrame, keys: Sequence[str], watched: Sequence[str], ts_col: str, ends: Column
+) -> DataFrame:
+    """Validity periods of a key's states from its change events, of which it
+    has at most one at a time.
+
+    An event opens a period when it is the key's first, follows an end, or
+    differs from the event before it in a watched column (NULL equals NULL).
+    Events for which ``ends`` holds open none: the key has no state until its
+    next event.  A period lasts until the next one opens or an end comes.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(ts_col)
+    after_end = F.coalesce(F.lag("_ends").over(w), F.lit(True))
+    changed = after_end
+    for c in watched:
+        changed = changed | ~F.lag(c).over(w).eqNullSafe(F.col(c))
+    marked = events.withColumn("_ends", F.coalesce(ends, F.lit(False))).withColumn("_marks", F.col("_ends") | changed)
+    marked = marked.where("_marks").withColumn(VALID_TO, F.lead(ts_col).over(w))
+    return marked.where("NOT _ends").select(*keys, *watched, F.col(ts_col).alias(VALID_FROM), VALID_TO)
+
+
 def point_in_time_join(
     facts: DataFrame,
     history: DataFrame,

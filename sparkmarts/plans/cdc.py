@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmarts.functions.scalars import iso_timestamp
+from sparkmarts.functions.scalars import from_epoch_millis, iso_timestamp
+from sparkmarts.operators.history import periods_from_events
 from sparkmarts.operators.latest import latest_per_key
 
 # Order of events within an order: change time, then event id as the
@@ -37,3 +38,16 @@ def cdc_current_state(events: DataFrame, drop_deletes: bool = False) -> DataFram
     if drop_deletes:
         state = state.where(~F.col("last_operation").eqNullSafe(F.lit(DELETE)))
     return state
+
+
+def order_status_history(events: DataFrame) -> DataFrame:
+    """Each order's statuses with the time from when to when they held.
+
+    Of an order's events in one millisecond the one with the greatest event_id
+    counts, so repeated deliveries and the order of arrival don't matter.  A
+    deleted order has no status until a later event brings it back.
+    """
+    rows = events.select("order_id", "ts_ms", "event_id", "status", "op")
+    rows = latest_per_key(rows, ["order_id", "ts_ms"], ["event_id"])
+    rows = rows.withColumn("_at", from_epoch_millis("ts_ms"))
+    return periods_from_events(rows, ["order_id"], ["status"], "_at", F.col("op") == DELETE)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.scalars import timestamp_text
+from sparkmarts.operators.changes import keyed_changes
 
 CUSTOMER_PROFILES_TABLE = "operational_customer_profiles"
 DAILY_METRICS_TABLE = "operational_daily_category_metrics"
@@ -44,6 +45,36 @@ def daily_metrics_export(fct: DataFrame, synced_at: str) -> DataFrame:
     )
 
 
+def changed_rows(old: DataFrame, new: DataFrame, keys: list[str], synced_at: str) -> DataFrame:
+    """What an operational table needs to follow from one export to the next:
+    its changed rows with all export columns, the kind of change and the new
+    sync time.  Earlier sync times aren't compared."""
+    changes = keyed_changes(old.drop("synced_at"), new.drop("synced_at"), keys)
+    return changes.withColumn("synced_at", F.lit(synced_at))
+
+
+def change_summary(profiles: DataFrame, metrics: DataFrame) -> DataFrame:
+    """One row for each changed key of the two operational tables."""
+    no_text, no_id = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    summary = [
+        (profiles, CUSTOMER_PROFILES_TABLE, F.col("customer_id"), no_text, no_text, "lifetime_spend"),
+        (metrics, DAILY_METRICS_TABLE, no_id, F.col("order_day"), F.col("category"), "net_revenue"),
+    ]
+    first, second = (
+        rows.select(
+            F.lit(target).alias("target_table"),
+            customer.alias("customer_id"),
+            day.alias("order_day"),
+            category.alias("category"),
+            "change",
+            "total_orders",
+            F.col(amount).alias("amount"),
+        )
+        for rows, target, customer, day, category, amount in summary
+    )
+    return first.unionByName(second)
+
+
 def native_copy(df: DataFrame, synced_at: str) -> DataFrame:
     """A mart with its own types plus a ``synced_at`` timestamp column."""
     return df.withColumn("synced_at", F.lit(synced_at).cast("timestamp_ntz"))

@@ -12,7 +12,7 @@ from sparkmarts.sources.catalog import (
     new_version_path,
     publish_table,
     publish_view,
-    switch_table,
+    switch_tables,
 )
 from sparkmarts.sources.files import read_raw
 
@@ -78,8 +78,7 @@ def checked_marts(
     results.update(mart_results)
     if any(v != 0 for v in mart_results.values()):
         return results, False
-    for rel, (path, _, schema) in written.items():
-        switch_table(spark, MART_TABLES[rel], path, schema)
+    switch_tables(spark, {MART_TABLES[rel]: (path, schema) for rel, (path, _, schema) in written.items()})
     return results, True
 
 

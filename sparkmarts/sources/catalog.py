@@ -53,6 +53,31 @@ def switch_table(spark: SparkSession, name: str, path: str, schema: T.StructType
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
+def switch_tables(spark: SparkSession, versions: dict[str, tuple[str, T.StructType]]) -> None:
+    """Points several catalog entries at new folders (name: path and schema):
+    all of them, or none when one fails."""
+    before = {}
+    try:
+        for name, (path, schema) in versions.items():
+            before[name] = _location(spark, name)
+            switch_table(spark, name, path, schema)
+    except Exception:
+        for name, old in before.items():
+            if old is not None:
+                switch_table(spark, name, *old)
+            elif spark.catalog.tableExists(name):
+                spark.sql(f"DROP TABLE {name}")  # an entry made above; its files stay
+        raise
+
+
+def _location(spark: SparkSession, name: str) -> tuple[str, T.StructType] | None:
+    """Folder and schema of a published table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return described["data_type"], spark.table(name).schema
+
+
 def new_version_path(location_root: str, name: str) -> str:
     db, table = _split(name)
     return f"{location_root}/{db or 'default'}/{table}/v-{uuid.uuid4().hex}"
