@@ -45,7 +45,7 @@ def history_table(spark: SparkSession, table: str, location_root: str) -> Partit
     open versions and adds closures in its own month, so it rewrites exactly
     those two partitions; older closed versions are never read again."""
     part = F.when(F.col(VALID_TO).isNull(), F.lit(OPEN)).otherwise(F.date_format(VALID_TO, "yyyy-MM"))
-    return PartitionedTable(spark, table, location_root, part, KEY)
+    return PartitionedTable(spark, table, location_root, part, KEY, keys_move=False)  # runs rewrite whole partitions
 
 
 def snapshot_run(spark: SparkSession, table: str, extracts: DataFrame, at, location_root: str) -> DataFrame:

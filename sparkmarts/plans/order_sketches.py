@@ -21,7 +21,7 @@ KEY = ["order_day", "category"]
 
 def sketch_table(spark: SparkSession, table: str, location_root: str) -> PartitionedTable:
     """The sketch table ``table``, one partition a calendar month."""
-    return PartitionedTable(spark, table, location_root, F.date_format("order_day", "yyyy-MM"), KEY)
+    return PartitionedTable(spark, table, location_root, F.date_format("order_day", "yyyy-MM"), KEY, keys_move=False)
 
 
 def add_sketches(spark: SparkSession, table: str, sketches: DataFrame, location_root: str) -> PartitionedTable:

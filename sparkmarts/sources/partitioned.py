@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.sources.catalog import ensure_database
+from sparkmarts.sources.key_index import HOME, SLOT_KEYS, KeyIndex
 
 PART = "_part"
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -43,16 +44,35 @@ def _literal(value: str | None) -> str:
 
 class PartitionedTable:
     """Catalog table ``name`` partitioned by the text value of ``partition``
-    (an expression over the table's columns, such as the month of a date)."""
+    (an expression over the table's columns, such as the month of a date).
+
+    With ``keys_move``, a key's row may change its partition.  Merges then find
+    the partitions that hold a key through an index (see ``key_index``), which
+    is built when the first merge needs it.  Otherwise the partition of a new
+    row tells where an older one stands."""
 
     def __init__(
-        self, spark: SparkSession, name: str, location_root: str, partition: Column, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        name: str,
+        location_root: str,
+        partition: Column,
+        keys: Sequence[str],
+        keys_move: bool = True,
+        slot_keys: int = SLOT_KEYS,
     ):
         self.spark = spark
         self.name = name
         self.root = location_root.rstrip("/")
         self.partition = partition.cast("string")
         self.keys = list(keys)
+        self.index = None
+        if keys_move:
+
+            def index_table(slot: Column) -> PartitionedTable:
+                return PartitionedTable(spark, f"{name}__keys", location_root, slot, keys, keys_move=False)
+
+            self.index = KeyIndex(index_table, keys, slot_keys)
 
     def _write(self, rows: DataFrame, path: str, balance: bool) -> dict[str | None, str]:
         """Writes rows (with the partition column) below ``path``, one folder
@@ -84,6 +104,18 @@ class PartitionedTable:
     def read_partitioned(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def read_only(self, values: Sequence[str | None]) -> DataFrame:
+        """Rows of the given partitions; no other is opened."""
+        named = [v for v in values if v is not None]
+        hit = F.col(PART).isin(named) if named else F.lit(False)
+        if None in values:
+            hit = hit | F.col(PART).isNull()
+        return self.read_partitioned().where(hit).drop(PART)
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Rows with the partition column that ``rewrite`` takes."""
+        return rows.withColumn(PART, self.partition)
+
     def partitions(self) -> list[str | None]:
         """Partition values from the catalog (metadata only)."""
         values = []
@@ -104,6 +136,8 @@ class PartitionedTable:
         path = self._new_folder()
         keyed = df.withColumn(PART, self.partition)
         self._write(keyed, path, balance=True)
+        if self.index is not None and self.index.exists():
+            self.spark.sql(f"DROP TABLE {self.name}__keys")  # the catalog entry; the next merge builds the index anew
         if self.exists():
             if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
                 raise RuntimeError(f"{self.name} is a managed table; refusing to replace it")
@@ -137,36 +171,33 @@ class PartitionedTable:
         materialized: bool = False,
     ) -> DataFrame:
         """Merges ``batch`` into the table, rewriting only the partitions its
-        rows fall in and those holding stored rows of its keys (a key can move
-        between partitions).  ``combine(stored, batch)`` returns the new rows
+        rows fall in and those holding stored rows of its keys.  ``combine(stored, batch)`` returns the new rows
         of those partitions from their stored rows and the batch.
 
         The batch is written once to the new version folder (unless it is
         ``materialized``, i.e. already read from stored files), so the small
         increment is not recomputed for each use.  Finding the touched
-        partitions reads only the key and partition columns of the table and
-        returns at most one value per partition.
+        partitions returns at most one value per partition.
         """
-        keys = self.keys
         if materialized:
             increment = batch
         else:
             staged = self._new_folder() + "-increment"
             batch.write.parquet(staged)
             increment = self.spark.read.parquet(staged)
-        stored = self.read_partitioned()
         landing = increment.select(self.partition.alias(PART))
-        leaving = stored.join(increment.select(*keys), keys, "left_semi").select(PART)
-        touched = [r[0] for r in landing.union(leaving).distinct().collect()]
+        homes = landing
+        if self.index is not None:
+            if not self.index.exists():
+                self.index.build(self.read_partitioned().select(*self.keys, F.col(PART).alias(HOME)))
+            homes = landing.union(self.index.homes(increment))
+        touched = [r[0] for r in homes.distinct().collect()]
         if not touched:
             return self.read()
-        named = [t for t in touched if t is not None]
-        hit = F.col(PART).isin(named) if named else F.lit(False)
-        if None in touched:
-            hit = hit | F.col(PART).isNull()
-        in_touched = stored.where(hit)
-        new_rows = combine(in_touched.drop(PART), increment)
-        return self.rewrite(new_rows.withColumn(PART, self.partition), touched)
+        new_rows = self.placed(combine(self.read_only(touched), increment))
+        if self.index is not None:
+            self.index.add(increment.select(*self.keys, self.partition.alias(HOME)))
+        return self.rewrite(new_rows, touched)
 
     def newest_partition(self) -> DataFrame:
         """Rows of the greatest partition value (for time partitions, the
