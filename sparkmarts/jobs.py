@@ -13,6 +13,8 @@ from the command line with ``python -m sparkmarts <job> <source_dir>``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from sparkmarts.plans import (
     incremental,
     marts,
     metrics,
+    nightly,
     order_sketches,
     pipeline,
     quality,
@@ -60,6 +63,8 @@ SPINE_START, SPINE_END = "2025-01-01", "2026-07-01"
 WINDOW_START, WINDOW_END = "2025-07-01 00:00:00", "2026-07-01 00:00:00"
 # The month read back from the lake.
 LAKE_YEAR, LAKE_MONTH = 2026, 3
+# The nightly runs shown, one each midnight.
+NIGHTS = tuple(f"2026-{day} 00:00:00" for day in ("05-30", "05-31", "06-01", "06-02", "06-03", "06-04", "06-05"))
 TREND_DAYS = 6
 TOP_CUSTOMERS = 5
 RECENT_ROWS = 6
@@ -388,6 +393,18 @@ def daily_build(spark: SparkSession, source_dir: str, now: str = DATASET_NOW, st
     return pipeline.daily_build(spark, source_dir, now, ws.path("warehouse"), ws.database(spark))
 
 
+def nightly_builds(
+    spark: SparkSession, source_dir: str, nights: Sequence[str] = NIGHTS, store: str | None = None
+) -> DataFrame:
+    """Nightly runs over four stored tables, one line for each run and table.
+    With a storage root they continue from the tables stored there; see
+    ``plans.nightly``."""
+    ws = Workspace.for_run(spark, "nightly_builds", store)
+    runs = nightly.NightlyRuns(spark, nightly.shop_tables(spark, source_dir), ws.root, ws.database(spark))
+    lines = [line for night in nights for line in runs.run(night)]
+    return spark.createDataFrame(lines, nightly.RECORD.split(", step")[0])
+
+
 def run_elt(spark: SparkSession, source_dir: str) -> DataFrame:
     """The direct build without checks; see ``plans.pipeline.run_elt``."""
     ws = Workspace.for_run(spark, "run_elt")

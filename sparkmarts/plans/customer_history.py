@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.scalars import completed_only, total, ts_literal
@@ -39,13 +39,17 @@ def staged_extract(extracts: DataFrame, at) -> DataFrame:
     return one_row_per_key(staged, KEY)
 
 
+def closing_month() -> Column:
+    """``open`` for open versions, else the month in which a version closed."""
+    return F.when(F.col(VALID_TO).isNull(), F.lit(OPEN)).otherwise(F.date_format(VALID_TO, "yyyy-MM"))
+
+
 def history_table(spark: SparkSession, table: str, location_root: str) -> PartitionedTable:
     """The history table ``table``: open versions in partition ``open``,
     closed ones under the month they closed.  A snapshot run only changes the
     open versions and adds closures in its own month, so it rewrites exactly
     those two partitions; older closed versions are never read again."""
-    part = F.when(F.col(VALID_TO).isNull(), F.lit(OPEN)).otherwise(F.date_format(VALID_TO, "yyyy-MM"))
-    return PartitionedTable(spark, table, location_root, part, KEY, keys_move=False)  # runs rewrite whole partitions
+    return PartitionedTable(spark, table, location_root, closing_month(), KEY, keys_move=False)  # runs rewrite whole partitions
 
 
 def snapshot_run(spark: SparkSession, table: str, extracts: DataFrame, at, location_root: str) -> DataFrame:
@@ -81,6 +85,17 @@ def history_from_extracts(extracts: DataFrame) -> DataFrame:
     return scd2_from_snapshots(rows, KEY, WATCHED, "extracted_at").select(*HISTORY_COLUMNS)
 
 
+def changed_versions(open_versions: DataFrame, extracts: DataFrame) -> DataFrame:
+    """The versions that later extracts close or open, from the open versions of
+    a history.  An open version counts as its customer's extract of the time it
+    began, so any number of extracts is applied in one pass."""
+    staged = one_row_per_key(stg_customer_extract(extracts), [*KEY, "extracted_at"])
+    versions = open_versions.drop(VALID_TO).withColumnRenamed(VALID_FROM, "extracted_at")
+    rows = versions.withColumn("_stored", F.lit(True)).unionByName(staged.withColumn("_stored", F.lit(False)))
+    history = scd2_from_snapshots(rows, KEY, WATCHED, "extracted_at")
+    return history.where(F.col(VALID_TO).isNotNull() | ~F.col("_stored")).select(*HISTORY_COLUMNS)
+
+
 def build_history(
     spark: SparkSession, table: str, extracts: DataFrame, location_root: str, runs: int | None = None
 ) -> DataFrame:

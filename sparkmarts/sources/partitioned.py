@@ -185,13 +185,7 @@ class PartitionedTable:
             staged = self._new_folder() + "-increment"
             batch.write.parquet(staged)
             increment = self.spark.read.parquet(staged)
-        landing = increment.select(self.partition.alias(PART))
-        homes = landing
-        if self.index is not None:
-            if not self.index.exists():
-                self.index.build(self.read_partitioned().select(*self.keys, F.col(PART).alias(HOME)))
-            homes = landing.union(self.index.homes(increment))
-        touched = [r[0] for r in homes.distinct().collect()]
+        touched = self._touched(increment)
         if not touched:
             return self.read()
         new_rows = self.placed(combine(self.read_only(touched), increment))
@@ -199,6 +193,19 @@ class PartitionedTable:
             self.index.add(increment.select(*self.keys, self.partition.alias(HOME)))
         return self.rewrite(new_rows, touched)
 
+    def _touched(self, rows: DataFrame) -> list[str | None]:
+        """Partitions that ``rows`` fall in or that hold stored rows of their keys."""
+        homes = rows.select(self.partition.alias(PART))
+        if self.index is not None:
+            if not self.index.exists():
+                self.index.build(self.read_partitioned().select(*self.keys, F.col(PART).alias(HOME)))
+            homes = homes.union(self.index.homes(rows))
+        return [r[0] for r in homes.distinct().collect()]
+
+    def holding(self, rows: DataFrame) -> DataFrame:
+        """Stored rows of the partitions that may hold the keys of ``rows``."""
+        return self.read_only(self._touched(rows))
+
     def newest_partition(self) -> DataFrame:
         """Rows of the greatest partition value (for time partitions, the
         newest period), read from that partition alone."""
