@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from sparkmarts.functions.measures import metrics_by
 from sparkmarts.functions.scalars import ts_literal
 from sparkmarts.operators.history import history_problems
+from sparkmarts.operators.merge import high_water_mark, upsert
 from sparkmarts.operators.merge import incremental_rows as pick_incremental_rows
 from sparkmarts.operators.merge import sync_columns as align_columns
-from sparkmarts.operators.merge import upsert
 from sparkmarts.plans import (
     cdc,
     cohorts,
@@ -42,7 +42,7 @@ from sparkmarts.plans import (
     staging,
 )
 from sparkmarts.sources.catalog import publish_table, publish_view, read_table
-from sparkmarts.sources.files import read_lake, read_raw, source_path, write_lake
+from sparkmarts.sources.files import read_lake, read_raw, source_path, text_slice, write_lake
 from sparkmarts.streaming.cdc_stream import run_cdc_stream
 from sparkmarts.streaming.incremental_stream import run_incremental_stream
 from sparkmarts.workspace import Workspace
@@ -98,8 +98,9 @@ def _fct(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.fct_daily_sales(rel["stg_orders"], rel["stg_order_items"])
 
 
-def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.stg_orders(read_raw(spark, source_dir, "shop_orders"))
+def _orders(spark: SparkSession, source_dir: str, since: str | None = None, until: str | None = None) -> DataFrame:
+    """Staged orders; with bounds, files without orders of those days may be skipped."""
+    return staging.stg_orders(text_slice(read_raw(spark, source_dir, "shop_orders"), "order_date", since, until))
 
 
 def _orders_landed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,13 +269,13 @@ def metrics_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 def metrics_window_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order metrics per calendar month of the reporting window."""
     return metrics.metrics_over_time(
-        _orders(spark, source_dir), "month", WINDOW_START, WINDOW_END, period_col="metric_month"
+        _orders(spark, source_dir, WINDOW_START, WINDOW_END), "month", WINDOW_START, WINDOW_END, period_col="metric_month"
     )
 
 
 def daily_metrics_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily order metrics for every day of the calendar, empty days filled."""
-    return metrics.daily_metrics_filled(spark, _orders(spark, source_dir), SPINE_START, SPINE_END)
+    return metrics.daily_metrics_filled(spark, _orders(spark, source_dir, SPINE_START, SPINE_END), SPINE_START, SPINE_END)
 
 
 # ---------------------------------------------------------------- lake
@@ -357,7 +358,7 @@ def check_net_le_gross(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_no_future_orders(spark: SparkSession, source_dir: str, now: str = DATASET_NOW) -> DataFrame:
     """Orders dated more than an hour after the data set's clock."""
-    return quality.check_no_future_orders(_orders(spark, source_dir), now)
+    return quality.check_no_future_orders(_orders(spark, source_dir, since=now), now)
 
 
 def check_positive_item_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -456,8 +457,10 @@ def cdc_current_orders_stream(spark: SparkSession, source_dir: str, store: str |
 
 def incremental_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows after the high-water mark of the rows landed before the split."""
-    source = _orders_landed(spark, source_dir)
-    target = incremental.landed_before(source, SECOND_LOAD_FROM)
+    target = incremental.landed_before(_orders_landed(spark, source_dir), SECOND_LOAD_FROM)
+    # The mark's day as text lets the scan skip files, as text_slice does for fixed bounds.
+    since = F.date_format(high_water_mark(target, "order_date"), "yyyy-MM-dd")
+    source = staging.stg_orders_landed(read_raw(spark, source_dir, "shop_orders").where(F.col("order_date") >= since))
     return pick_incremental_rows(source, target, "order_date").select(*staging.STG_ORDERS_COLUMNS)
 
 

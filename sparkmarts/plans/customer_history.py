@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from sparkmarts.operators.history import (
 )
 from sparkmarts.operators.latest import one_row_per_key
 from sparkmarts.plans.staging import stg_customer_extract
+from sparkmarts.sources.files import time_slice
 from sparkmarts.sources.partitioned import PART, PartitionedTable
 
 KEY = ["customer_id"]
@@ -34,7 +37,7 @@ def extract_times(extracts: DataFrame) -> list:
 def staged_extract(extracts: DataFrame, at) -> DataFrame:
     """The extract taken at ``at``, staged, one row per customer (identical
     repeats collapse; two different rows for one customer fail the run)."""
-    one = extracts.where(F.col("extracted_at") == ts_literal(at))
+    one = time_slice(extracts, "extracted_at", str(at), str(at + timedelta(microseconds=1)))
     staged = stg_customer_extract(one).drop("extracted_at")
     return one_row_per_key(staged, KEY)
 

@@ -18,10 +18,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmarts.functions.scalars import ts_literal
 from sparkmarts.operators.merge import incremental_rows, upsert
 from sparkmarts.plans import cdc, customer_history, incremental, staging
-from sparkmarts.sources.files import read_raw
+from sparkmarts.sources.files import read_raw, time_slice
 from sparkmarts.sources.partitioned import PartitionedTable
 
 PLANNED, DONE = "planned", "done"
@@ -117,11 +116,6 @@ def changed_rows(stored: DataFrame | None, rows: DataFrame, keys: Sequence[str])
     return joined.where(differs).select(*rows.columns, F.col("_old").isNull().alias("_new"))
 
 
-def _between(df: DataFrame, column: str, since, until) -> DataFrame:
-    rows = df.where(F.col(column) < until)
-    return rows if since is None else rows.where(F.col(column) >= since)
-
-
 def _millis(time: str) -> int:
     return int(datetime.fromisoformat(time).replace(tzinfo=UTC).timestamp() * 1000)
 
@@ -131,23 +125,22 @@ def shop_tables(spark: SparkSession, source_dir: str) -> list[NightlyTable]:
     change log, and lake of order landings."""
 
     def orders(store: PartitionedTable, since: str | None, until: str) -> DataFrame:
-        landed = staging.stg_orders_landed(read_raw(spark, source_dir, "shop_orders"))
-        batch = incremental.full_reload(incremental.landed_between(landed, since, until))
+        landed = time_slice(read_raw(spark, source_dir, "shop_orders"), "landed_at", since, until)
+        batch = incremental.full_reload(staging.stg_orders_landed(landed))
         return batch if since is None else incremental_rows(batch, store.newest_partition(), "order_date")
 
     def history(store: PartitionedTable, since: str | None, until: str) -> DataFrame:
-        bounds = [None if t is None else ts_literal(t) for t in (since, until)]
-        extracts = _between(read_raw(spark, source_dir, "customer_extracts"), "extracted_at", *bounds)
+        extracts = time_slice(read_raw(spark, source_dir, "customer_extracts"), "extracted_at", since, until)
         if since is None:
             return customer_history.history_from_extracts(extracts)
         return customer_history.changed_versions(store.read_only([customer_history.OPEN]), extracts)
 
     def current(store: PartitionedTable, since: str | None, until: str) -> DataFrame:
-        log = read_raw(spark, source_dir, "order_change_log")
-        return cdc.cdc_current_state(_between(log, "ts_ms", since and _millis(since), _millis(until)))
+        log = read_raw(spark, source_dir, "order_change_log").where(F.col("ts_ms") < _millis(until))
+        return cdc.cdc_current_state(log if since is None else log.where(F.col("ts_ms") >= _millis(since)))
 
     def landings(store: PartitionedTable, since: str | None, until: str) -> DataFrame:
-        return incremental.landed_between(read_raw(spark, source_dir, "shop_orders"), since, until).dropDuplicates(landing)
+        return time_slice(read_raw(spark, source_dir, "shop_orders"), "landed_at", since, until).dropDuplicates(landing)
 
     landing = ["order_id", "landed_at"]
     return [

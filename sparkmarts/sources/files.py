@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkmarts.functions.scalars import ts_literal
 from sparkmarts.sources.schemas import LAKE_PARTITIONS, RAW_SCHEMAS, SHOP_ORDERS
 
+DAY = "day"  # folder column of tables laid out by the day their rows arrived
+
 
 def read_source(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Scans a Parquet source with a declared schema; Catalyst prunes columns
@@ -86,3 +91,36 @@ def write_sorted(df: DataFrame, path: str, sort_col: str) -> None:
     stored in event-time order.  Each file then covers a narrow range of
     ``sort_col``, so later time filters skip most files by their statistics."""
     df.repartitionByRange(sort_col).sortWithinPartitions(sort_col).write.mode("overwrite").parquet(path)
+
+
+def write_days(df: DataFrame, root: str, ts_col: str) -> None:
+    """Adds a table's newly arrived rows under ``day=YYYY-MM-DD`` of ``ts_col``,
+    the time they landed or were extracted.  A day written again is replaced;
+    others stay.  ``time_slice`` opens only the days it needs."""
+    days = df.withColumn(DAY, F.to_date(ts_col)).hint("rebalance", DAY)
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(root)
+
+
+def time_slice(df: DataFrame, ts_col: str, start: str | None, end: str | None) -> DataFrame:
+    """Rows of a raw table with ``start <= ts_col < end`` (None: no bound).  The
+    bounds reach the Parquet scan; where ``write_days`` laid the table out, no
+    other day's folder is opened."""
+    for bound, within in ((start, lambda c, t: c >= t), (end, lambda c, t: c < t)):
+        if bound is not None:
+            df = df.where(within(F.col(ts_col), ts_literal(bound)))
+    if DAY in df.columns:
+        first, last = (None if t is None else ts_literal(t).cast("date") for t in (start, end))
+        df = df if first is None else df.where(F.col(DAY) >= first)
+        df = df if last is None else df.where(F.col(DAY) <= last)
+    return df.drop(DAY)
+
+
+def text_slice(df: DataFrame, text_col: str, start: str | None, end: str | None) -> DataFrame:
+    """Rows whose ISO time text may lie in ``start <= time < end``: whole days,
+    compared as text.  A filter on the parsed time can't reach the Parquet scan;
+    put beside it, this one lets the scan skip files and row groups."""
+    if start is not None:
+        df = df.where(F.col(text_col) >= start[:10])
+    if end is not None:
+        df = df.where(F.col(text_col) < str(date.fromisoformat(end[:10]) + timedelta(days=1)))
+    return df
