@@ -9,8 +9,9 @@ buckets.  Each bucket then puts its words' ids back in their positions.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,16 @@ from sparkmarts.llm.tables import packed, row_values
 #: Split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LETTER, _NUMBER, _BLANK, _OTHER = range(4)
+BUCKET_BYTES = 8_000_000
+STRETCH = 1_000_000
 
 
 @cache
 def _classes() -> np.ndarray:
     """Class of every code point, as the split pattern's own engine sees it."""
-    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    points = np.arange(0x110000, dtype="<u4")
+    text = points[(points < 0xD800) | (points >= 0xE000)].tobytes().decode("utf-32-le")
     found = np.full(0x110000, _OTHER, np.uint8)
-    text = "".join(points)
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_BLANK, r"\s+")):
         for m in regex.finditer(pattern, text):
             found[np.frombuffer(m[0].encode("utf-32-le"), np.uint32)] = kind
@@ -92,11 +95,17 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
     return np.frombuffer(data, "<u4", n, 4), data[4 + 4 * n :]
 
 
-def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code points, starts and 64-bit hashes of a text's words."""
+def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and 64-bit hashes of a text's words; hashes are taken a stretch of words at a time."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     starts = word_starts(points)
-    return points, starts, run_hashes(mix(points.astype(np.uint64)), starts, np.append(starts, len(points))[1:])
+    ends, hashes = np.append(starts, len(points))[1:], [np.zeros(0, np.uint64)]
+    for part in np.split(np.arange(len(starts)), np.searchsorted(starts, np.arange(STRETCH, len(points), STRETCH))):
+        if len(part):
+            first = starts[part[0]]
+            codes = mix(points[first : ends[part[-1]]].astype(np.uint64))
+            hashes.append(run_hashes(codes, starts[part] - first, ends[part] - first))
+    return starts, np.concatenate(hashes)
 
 
 def _owned(hashes: np.ndarray, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -106,25 +115,39 @@ def _owned(hashes: np.ndarray, n: int) -> Iterator[tuple[int, np.ndarray]]:
         yield owner, np.flatnonzero(owners == owner)
 
 
-def encode(docs: DataFrame, ranks: bytes, buckets: int | None = None) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    ranks: bytes,
+    bucket_bytes: int = BUCKET_BYTES,
+    owners: int | None = None,
+    finish: Callable[[pa.Table], pa.Table] | None = None,
+    schema: str = "doc_id long, ids array<int>",
+) -> DataFrame:
     """Token ids of the whole text of each row, without special tokens.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  ``ranks`` is the
     content of a rank file.  Returns ``doc_id`` and ``ids`` (an array, empty for
-    an empty or null text), one row per input row.  ``buckets`` defaults to the
-    session's number of shuffle partitions.
+    an empty or null text), one row per input row; repeated rows, and rows
+    without a doc_id, are encoded each.  ``finish`` may turn the ids of a bucket
+    into other columns of ``schema`` in the same task.
+
+    A bucket holds about ``bucket_bytes`` of text, so tasks need the same memory
+    at every size of the corpus; a text longer than that needs about 20 bytes of
+    memory a character.  Distinct words are shared among ``owners`` tasks, by
+    default the session's number of shuffle partitions.
     """
-    n = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n)).cast("int").alias("bucket")
+    n = owners or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bucket_bytes) or 1
+    bucket = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(buckets)).cast("int").alias("bucket")
     texts = docs.select(bucket, F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = packed(texts, "text").repartition(n, "bucket")
+    texts = packed(texts, "text").repartition(buckets, "bucket")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, dict[int, str]] = {}
         for batch in batches:
             for b, packed in row_values(batch.select(["bucket", "text"])):
                 text, known = zstandard.decompress(packed).decode(), found.setdefault(b, {})
-                _, starts, hashes = _words(text)
+                starts, hashes = _words(text)
                 ends = np.append(starts, len(text))[1:]
                 hashes, firsts = np.unique(hashes, return_index=True)
                 for h, a, z in zip(hashes.tolist(), starts[firsts].tolist(), ends[firsts].tolist(), strict=True):
@@ -153,7 +176,7 @@ def encode(docs: DataFrame, ranks: bytes, buckets: int | None = None) -> DataFra
     asked = texts.mapInArrow(ask, "owner int, bucket int, words binary").repartition(n, "owner")
     answers = asked.mapInArrow(answer, "owner int, bucket int, ids binary")
     together = texts.groupBy("bucket").cogroup(answers.groupBy("bucket"))
-    return together.applyInArrow(lambda x, y: _reassemble(x, y, n), "doc_id long, ids array<int>")
+    return together.applyInArrow(lambda x, y: finish(_reassemble(x, y, n)) if finish else _reassemble(x, y, n), schema)
 
 
 def _reassemble(texts: pa.Table, answers: pa.Table, n: int) -> pa.Table:
@@ -162,7 +185,7 @@ def _reassemble(texts: pa.Table, answers: pa.Table, n: int) -> pa.Table:
     An owner answers in the order of the words' hashes, which the bucket finds
     again in its texts.
     """
-    words = [_words(zstandard.decompress(x.as_py()).decode())[2] for x in texts["text"]]
+    words = [_words(zstandard.decompress(x.as_py()).decode())[1] for x in texts["text"]]
     hashes = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]))
     answered = dict(zip(answers["owner"].to_pylist(), answers["ids"], strict=True))
     sizes, firsts = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from hashlib import sha256
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
@@ -119,20 +118,18 @@ def byte_bpe(spark: SparkSession, folder: str, tokenizers: str | None = None) ->
 
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(encoded: pa.Table) -> pa.Table:
         numbers = pa.array(map(str, range(len(token_bytes(ranks)))))
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                ids = part["ids"]
-                columns = [part["doc_id"], pc.list_value_length(ids).cast("int64")]
-                for texts in (join_tokens(ids, numbers, ","), decode(ids, ranks)):
-                    columns.append(pa.array([sha256(x.as_buffer()).hexdigest() for x in texts], pa.string()))
-                yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return encode(docs, ranks).mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+        parts = []
+        for batch in encoded.to_batches(max_chunksize=256):
+            ids = batch["ids"]
+            columns = [batch["doc_id"], pc.list_value_length(ids).cast("int64")]
+            for texts in (join_tokens(ids, numbers, ","), decode(ids, ranks)):
+                columns.append(pa.array([sha256(x.as_buffer()).hexdigest() for x in texts], pa.string()))
+            parts.append(pa.record_batch(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]))
+        return pa.Table.from_batches(parts)
+
+    return encode(docs, ranks, finish=digest, schema="doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
