@@ -3,7 +3,9 @@
 Vectors are divided into lists around centroids of even weight.  A vector near
 the border of several lists is stored in each of them, found through a neighbour
 graph of the centroids held in memory.  A query opens every list whose centroid
-is not much farther than the nearest one, and compares exactly within them.
+is not much farther than the nearest one, and compares exactly within them.  It
+opens the nearest lists first, and then four times as many in each turn; these
+return only vectors that beat the worst of the best found so far.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from sparkmarts.llm.tables import saved
 
 PIECE = 4096
+FIRST_LISTS = 4
 
 
 @dataclass
@@ -59,10 +62,17 @@ class ListIndex:
         return [o[w] for o, w in zip(order, within, strict=True)]
 
     def within(self, points: np.ndarray, ratio: float) -> list[np.ndarray]:
-        """Every list of each point whose centroid is within ``ratio`` times the least distance."""
+        """Lists of each point, nearest first: the nearest few, and every one whose
+        centroid is within ``ratio`` times the distance of the second nearest.
+
+        The nearest one may be the point itself, far from all others.
+        """
         away = np.square(points).sum(1)[:, None] + np.square(self.centroids).sum(1) - 2 * points @ self.centroids.T
-        least = np.maximum(away.min(1, keepdims=True), 0)
-        return [np.flatnonzero(x) for x in away <= ratio**2 * least + 1e-9 * self.largest**2]
+        order = np.argsort(away, axis=1, kind="stable")
+        away = np.maximum(np.take_along_axis(away, order, 1), 0)
+        open_ = away <= ratio**2 * away[:, 1:2] + 1e-9 * self.largest**2 if away.shape[1] > 1 else away >= 0
+        open_[:, :FIRST_LISTS] = True
+        return [lists[x] for lists, x in zip(order, open_, strict=True)]
 
 
 def fit_lists(sample: np.ndarray, lists: int, largest: float) -> ListIndex:
@@ -123,14 +133,14 @@ def nearest(
 
     Centroids are fitted on the driver to at most ``fit_rows`` vectors chosen by
     a hash of their id; every vector is stored, in up to ``copies`` lists.  A
-    query opens all lists within ``open_ratio`` times the distance of its nearest
-    one, however many these are: vectors without clusters have their neighbours
+    query opens all lists within ``open_ratio`` times the distance of its second
+    nearest one, however many these are: vectors without clusters have their neighbours
     spread over a large share of the lists.
     """
     vectors, queries = (usable(x, "embedding").select("vec_id", "embedding") for x in (vectors, queries))
     length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     n, largest = vectors.agg(F.count("*"), F.sqrt(F.max(length))).first()
-    schema = "list int, vec_id long, embedding array<float>"
+    schema = "list int, turn int, vec_id long, embedding array<float>"
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(fit_rows).toArrow()["embedding"].to_pylist()
     lists = max(1, min(n // list_size, len(sample) // 8))
     index = fit_lists(np.array(sample or [[0.0]], np.float64), lists, largest or 0.0)
@@ -142,45 +152,70 @@ def nearest(
                     part = batch.slice(start, 256)
                     points = index.lift(np.array(part["embedding"].to_pylist(), np.float64))
                     own = lists_of(points)
-                    rows = np.repeat(np.arange(len(own)), [len(x) for x in own])
+                    rows = pa.array(np.repeat(np.arange(len(own)), [len(x) for x in own]))
+                    turns = turn_of(np.concatenate([np.arange(len(x)) for x in own]))
                     yield pa.record_batch(
-                        [pa.array(np.concatenate(own), pa.int32()), part["vec_id"].take(pa.array(rows)), part["embedding"].take(pa.array(rows))],
-                        ["list", "vec_id", "embedding"],
+                        [pa.array(np.concatenate(own), pa.int32()), turns, part["vec_id"].take(rows), part["embedding"].take(rows)],
+                        ["list", "turn", "vec_id", "embedding"],
                     )
 
         return run
 
     stored = saved(vectors.mapInArrow(placed(lambda x: index.near(x, 32, copy_ratio, copies)), schema), "postings")
     asked = saved(queries.mapInArrow(placed(lambda x: index.within(x, open_ratio)), schema), "postings")
-    sizes = stored.groupBy("list").agg(F.ceil(F.count("*") / PIECE).alias("pieces"))
-    asking = asked.groupBy("list").agg(F.ceil(F.count("*") / PIECE).alias("asking"))
-    sizes = F.broadcast(sizes.join(asking, "list"))
+    pieces = stored.groupBy("list").agg(F.ceil(F.count("*") / PIECE).alias("pieces"))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = None
+    for turn in range(int(turn_of(np.array([lists - 1]))[0].as_py()) + 1):
+        asking = asked.where(F.col("turn") == turn)
+        if found is None:
+            asking = asking.withColumn("least", F.lit(None).cast("double"))
+        else:
+            full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+            asking = asking.join(full, "vec_id", "left")
+        new = _meet(stored, asking, pieces).applyInArrow(_compare(k), "query_id long, vec_id long, score double")
+        new = new if found is None else new.union(found.drop("rank"))
+        found = saved(new.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "nearest")
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def turn_of(places: np.ndarray) -> pa.Array:
+    """The turn in which a query opens its lists, by their place from the nearest on."""
+    turns = np.ceil(np.log(np.maximum((places + 1) / FIRST_LISTS, 1)) / np.log(4) - 1e-9)
+    return pa.array(turns, pa.int32())
+
+
+def _meet(stored: DataFrame, asking: DataFrame, pieces: DataFrame):
+    """Bring queries to the vectors of their lists.
+
+    Long lists are cut into pieces on both sides; every piece meets every piece
+    of the other side.
+    """
+    sizes = pieces.join(asking.groupBy("list").agg(F.ceil(F.count("*") / PIECE).alias("asking")), "list")
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Cut long lists into pieces; every piece meets every piece of the other side."""
-        rows = rows.join(sizes.toDF("list", "pieces", "asking"), "list").withColumn(f"{own}_at", F.pmod(F.xxhash64("vec_id"), F.col(own)))
+        rows = rows.join(F.broadcast(sizes.toDF("list", "pieces", "asking")), "list")  # a row for each of at most fit_rows / 8 lists
+        rows = rows.withColumn(f"{own}_at", F.pmod(F.xxhash64("vec_id"), F.col(own)))
         return rows.withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
 
     keys = ["list", "pieces_at", "asking_at"]
-    left, right = dealt(stored, "pieces", "asking"), dealt(asked, "asking", "pieces")
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys))
-    found = found.applyInArrow(_compare(k), "query_id long, vec_id long, score double").distinct()
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return found.select("query_id", "rank", "vec_id", "score")
+    left, right = dealt(stored, "pieces", "asking"), dealt(asking, "asking", "pieces")
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys))
 
 
 def _compare(k: int):
-    """The k best stored vectors of one piece for each query."""
+    """The k best stored vectors of one piece for each query, if as good as its ``least``."""
 
     def compare(stored: pa.Table, asked: pa.Table) -> pa.Table:
         out = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
         if stored.num_rows and asked.num_rows:
             ids, vectors = stored["vec_id"].to_numpy(), np.array(stored["embedding"].to_pylist(), np.float64)
-            for query, vector in zip(asked["vec_id"].to_pylist(), asked["embedding"].to_pylist(), strict=True):
+            for query, vector, bound in zip(*(asked[c].to_pylist() for c in ("vec_id", "embedding", "least")), strict=True):
                 rough = vectors @ np.array(vector)
                 rough[ids == query] = -np.inf
-                least = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
+                least = -np.inf if bound is None else bound
+                if len(rough) > k:
+                    least = max(least, np.partition(rough, -k)[-k])
                 at = np.flatnonzero((rough >= least - 1e-9) & (rough > -np.inf))
                 scores = (vectors[at] * np.array(vector)).sum(1)  # alike for equal vectors, as ties must be
                 order = np.lexsort((ids[at], -scores))[:k]
