@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.llm.rolling import gram_hashes, mix, split_words
-from sparkmarts.llm.tables import map_rows, row_values
+from sparkmarts.llm.tables import map_rows, packed, row_values, unpacked
 
 BITS = 17
+MAP_BITS = 24
 _SHAPE_OF_BYTE = np.zeros(256, np.uint64)
 _SHAPE_OF_BYTE[48:58] = 1
 _SHAPE_OF_BYTE[65:91] = 2
@@ -66,7 +67,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = 6000) -> Qua
     """
     labels = labels.select("doc_id", F.col("quality").cast("int")).where("quality IS NOT NULL").distinct()
     docs = docs.select("doc_id", "text")
-    counted = docs.join(labels, "doc_id").select("text", "quality").mapInArrow(_counts, "gram int, good long, bad long")
+    labelled = packed(_likely(docs, labels), "text")
+    counted = labelled.join(labels, "doc_id").select("text", "quality").mapInArrow(_counts, "gram int, good long, bad long")
     counts = np.ones((2, 1 << BITS))
     for gram, good, bad in counted.groupBy("gram").agg(F.sum("good"), F.sum("bad")).collect():
         counts[:, gram] += good, bad
@@ -85,11 +87,32 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = 6000) -> Qua
     return QualityModel(ratios, weights * ratios, bias)
 
 
+def _likely(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows whose doc_id has a label, and a few others: a join must follow.
+
+    Looks ids up in a bitmap of their hashes, of 2 MB at every number of labels,
+    so that a shuffle for the join moves few texts in vain.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << MAP_BITS))
+    parts = labels.select(place.alias("place")).groupBy(F.shiftright("place", 15).alias("part"))
+    bits = np.zeros((1 << MAP_BITS - 15, 4096), np.uint8)
+    for part, found in parts.agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(32767))).collect():
+        bits[part] = np.frombuffer(found, np.uint8)
+    bits = bits.ravel()
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch["place"].to_numpy()
+            yield batch.filter(pa.array(bits[places >> 3] >> (places & 7) & 1 == 1)).select(["doc_id", "text"])
+
+    return docs.withColumn("place", place).mapInArrow(look_up, docs.schema)
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, 1 << BITS), np.int64)
     for batch in batches:
         for text, quality in row_values(batch):
-            counts[int(quality == 0), features(text)] += 1
+            counts[int(quality == 0), features(unpacked(text).decode())] += 1
     grams = np.flatnonzero(counts.any(0))
     yield pa.record_batch({"gram": grams.astype(np.int32), "good": counts[0, grams], "bad": counts[1, grams]})
 
