@@ -40,39 +40,44 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     per input row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (the
     words left, joined by one space).  Words are runs of characters other than
     ASCII white space, compared unchanged.  A null text counts as empty; rows
-    that share a doc_id are one document, and a null doc_id loses nothing.
+    that share a doc_id are one document, which keeps what its own rows share,
+    and a null doc_id loses nothing.
     ``window`` must be over 8 words.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    # Both joins below use this never-null key, so that they share one shuffle of the texts.
-    keyed = packed(docs.withColumn("key", F.coalesce("doc_id", F.lit(-(2**63)))), "text")
-    phrases = saved(docs.where("doc_id IS NOT NULL").mapInArrow(_phrases(window), "phrase long, doc_id long"), "phrases")
+    # Both joins below use the same two columns, so that they share one shuffle of
+    # the texts.  The second tells rows apart that share a doc_id.
+    docs = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("key"), F.xxhash64("text").alias("content"), "doc_id", "text")
+    keyed, keys = packed(docs, "text"), ["key", "content"]
+    phrases = docs.where("doc_id IS NOT NULL").select("doc_id", "content", "text")
+    phrases = saved(phrases.mapInArrow(_phrases(window), "phrase long, doc_id long, content long"), "phrases")
     recurring = per_key(phrases, "phrase", F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     held = phrases.join(recurring.where("first < last").select("phrase"), "phrase")
-    held = held.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("phrase").alias("phrases"))
-    held = keyed.join(held, "key").select("doc_id", "text", "phrases")
-    windows = held.mapInArrow(_windows(window), "window long, doc_id long, start int")
+    held = held.groupBy(F.col("doc_id").alias("key"), "content").agg(F.collect_set("phrase").alias("phrases"))
+    held = keyed.join(held, keys).select("doc_id", "content", "text", "phrases")
+    windows = held.mapInArrow(_windows(window), "window long, doc_id long, content long, start int")
 
     first = per_key(windows, "window", F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     covered = windows.join(first.where("first < last"), "window").where("doc_id > first")
-    covered = covered.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("start").alias("starts"))
+    covered = covered.groupBy(F.col("doc_id").alias("key"), "content").agg(F.collect_set("start").alias("starts"))
     return map_rows(
-        keyed.join(covered, "key", "left").select("doc_id", "text", "starts"), _cut(window), "doc_id long, n_words long, n_removed long, kept string"
+        keyed.join(covered, keys, "left").select("doc_id", "text", "starts"), _cut(window), "doc_id long, n_words long, n_removed long, kept string"
     )
 
 
 def _phrases(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for doc_id, text in row_values(batch):
+            found, ids = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
+            for doc_id, content, text in row_values(batch):
                 words = split_words((text or "").encode())[2]
                 if len(words) >= window:
                     grams = gram_hashes(words, PHRASE_WORDS)
                     picked = np.unique(grams[window_minima(grams, window - PHRASE_WORDS + 1)])
                     found.append(picked)
-                    ids.append(np.full(len(picked), doc_id))
-            yield pa.record_batch({"phrase": np.concatenate(found).view(np.int64), "doc_id": np.concatenate(ids)})
+                    ids.append(np.full((len(picked), 2), (doc_id, content)))
+            doc_ids, contents = np.concatenate(ids).T.copy()
+            yield pa.record_batch({"phrase": np.concatenate(found).view(np.int64), "doc_id": doc_ids, "content": contents})
 
     return run
 
@@ -82,17 +87,17 @@ def _windows(window: int):
 
     def shard(docs: list[tuple]) -> pa.RecordBatch:
         automaton, read = ahocorasick.Automaton(), []
-        for doc_id, data, phrases in docs:
+        for *own, data, phrases in docs:
             words = data.split()
             hashes = split_words(data)[2]
             grams = gram_hashes(hashes, PHRASE_WORDS)
             for at in np.flatnonzero(np.isin(grams, np.array(phrases, np.int64).view(np.uint64))):
                 phrase = b" ".join(words[at : at + PHRASE_WORDS]).decode()
                 automaton.add_word(f" {phrase} ", True)
-            read.append((doc_id, words, hashes, grams))
+            read.append((own, words, hashes, grams))
         automaton.make_automaton()
         found, ids, starts = [], [], []
-        for doc_id, words, hashes, grams in read:
+        for own, words, hashes, grams in read:
             words = [x.decode() for x in words]
             ends = np.cumsum([len(x) + 1 for x in words])
             hits = np.fromiter((end for end, _ in automaton.iter(f" {' '.join(words)} ")), np.int64)
@@ -100,17 +105,18 @@ def _windows(window: int):
             located[np.searchsorted(ends, hits) - PHRASE_WORDS + 1] = True
             at = np.flatnonzero(located[window_minima(grams, window - PHRASE_WORDS + 1)])
             found.append(gram_hashes(hashes, window)[at])
-            ids.append(np.full(len(at), doc_id))
+            ids.append(np.full((len(at), 2), own))
             starts.append(at.astype(np.int32))
-        columns = {"window": np.concatenate(found).view(np.int64), "doc_id": np.concatenate(ids)}
+        doc_ids, contents = np.concatenate(ids).T.copy()
+        columns = {"window": np.concatenate(found).view(np.int64), "doc_id": doc_ids, "content": contents}
         return pa.record_batch(columns | {"start": np.concatenate(starts)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, size = [], 0
         for batch in batches:
-            for doc_id, text, phrases in row_values(batch):
-                docs.append((doc_id, unpacked(text), phrases))
-                size += len(docs[-1][1])
+            for doc_id, content, text, phrases in row_values(batch):
+                docs.append((doc_id, content, unpacked(text), phrases))
+                size += len(docs[-1][2])
                 if size >= SHARD_BYTES:
                     yield shard(docs)
                     docs, size = [], 0
