@@ -21,8 +21,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or unlike every known language; fill in null languages."""
-    found = identify(docs, learn_profiles(docs), keep=COLUMNS)
+    """Drop documents without letters or unlike every known language; fill in null languages.
+
+    Where no document names its language, all with letters stay as they are.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    found = identify(docs, profiles, keep=COLUMNS)
     found = found.where("lang_pred <> 'und' AND score >= 0.1")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
