@@ -47,15 +47,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     # Both joins below use the same two columns, so that they share one shuffle of
     # the texts.  The second tells rows apart that share a doc_id.
-    docs = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("key"), F.xxhash64("text").alias("content"), "doc_id", "text")
+    docs = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("key"), F.hash("text").alias("content"), "doc_id", "text")
     keyed, keys = packed(docs, "text"), ["key", "content"]
     phrases = docs.where("doc_id IS NOT NULL").select("doc_id", "content", "text")
-    phrases = saved(phrases.mapInArrow(_phrases(window), "phrase long, doc_id long, content long"), "phrases")
+    phrases = saved(phrases.mapInArrow(_phrases(window), "phrase long, doc_id long, content int"), "phrases")
     recurring = per_key(phrases, "phrase", F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     held = phrases.join(recurring.where("first < last").select("phrase"), "phrase")
     held = held.groupBy(F.col("doc_id").alias("key"), "content").agg(F.collect_set("phrase").alias("phrases"))
     held = keyed.join(held, keys).select("doc_id", "content", "text", "phrases")
-    windows = held.mapInArrow(_windows(window), "window long, doc_id long, content long, start int")
+    windows = held.mapInArrow(_windows(window), "window long, doc_id long, content int, start int")
 
     first = per_key(windows, "window", F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     covered = windows.join(first.where("first < last"), "window").where("doc_id > first")
@@ -77,7 +77,7 @@ def _phrases(window: int):
                     found.append(picked)
                     ids.append(np.full((len(picked), 2), (doc_id, content)))
             doc_ids, contents = np.concatenate(ids).T.copy()
-            yield pa.record_batch({"phrase": np.concatenate(found).view(np.int64), "doc_id": doc_ids, "content": contents})
+            yield pa.record_batch({"phrase": np.concatenate(found).view(np.int64), "doc_id": doc_ids, "content": contents.astype(np.int32)})
 
     return run
 
@@ -108,7 +108,7 @@ def _windows(window: int):
             ids.append(np.full((len(at), 2), own))
             starts.append(at.astype(np.int32))
         doc_ids, contents = np.concatenate(ids).T.copy()
-        columns = {"window": np.concatenate(found).view(np.int64), "doc_id": doc_ids, "content": contents}
+        columns = {"window": np.concatenate(found).view(np.int64), "doc_id": doc_ids, "content": contents.astype(np.int32)}
         return pa.record_batch(columns | {"start": np.concatenate(starts)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
