@@ -28,6 +28,7 @@ from sparkmarts.plans import (
     cdc,
     cohorts,
     customer_history,
+    customer_profile,
     dashboard,
     export,
     incremental,
@@ -38,6 +39,7 @@ from sparkmarts.plans import (
     pipeline,
     quality,
     quarantine,
+    reporting_history,
     reports,
     staging,
 )
@@ -65,6 +67,8 @@ WINDOW_START, WINDOW_END = "2025-07-01 00:00:00", "2026-07-01 00:00:00"
 LAKE_YEAR, LAKE_MONTH = 2026, 3
 # The nightly runs shown, one each midnight.
 NIGHTS = tuple(f"2026-{day} 00:00:00" for day in ("05-30", "05-31", "06-01", "06-02", "06-03", "06-04", "06-05"))
+# The first month start at which every landed order is known.
+LAST_REPORT = "2026-09-01"
 TREND_DAYS = 6
 TOP_CUSTOMERS = 5
 RECENT_ROWS = 6
@@ -238,6 +242,18 @@ def recent_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.recent_category_sales(_fct(spark, source_dir), RECENT_ROWS)
 
 
+def sales_as_reported(spark: SparkSession, source_dir: str, last_report: str = LAST_REPORT) -> DataFrame:
+    """What each month's sales looked like at every later month start."""
+    return reporting_history.sales_as_reported(_orders_landed(spark, source_dir), last_report)
+
+
+def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's latest details with all landed and live orders."""
+    orders = incremental.full_reload(_orders_landed(spark, source_dir))
+    log, extracts = (read_raw(spark, source_dir, name) for name in ("order_change_log", "customer_extracts"))
+    return customer_profile.customer_360(orders, log, extracts)
+
+
 # ---------------------------------------------------------------- metrics
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmarts.plans import export
+from sparkmarts.workspace import Workspace
 
 
 class DuplicateKeyError(ValueError):
@@ -79,6 +80,13 @@ def write_jdbc(
     )
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's shared checkpoint folder and read back."""
+    path = Workspace.for_run(df.sparkSession, "export").path("rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sync_keyed(
     df: DataFrame,
     url: str,
@@ -107,9 +115,10 @@ def reverse_etl_sync(
 ) -> dict[str, int]:
     """Copies the customer dimension and the daily fact into the keyed
     operational tables with one sync time.  Both inputs are checked before
-    either target is touched."""
-    profiles = export.customer_profiles_export(dim, synced_at)
-    metrics = export.daily_metrics_export(fct, synced_at)
+    either target is touched.  Each export is computed and stored once; the
+    checks, the load and the count read it from there."""
+    profiles = stored_once(export.customer_profiles_export(dim, synced_at))
+    metrics = stored_once(export.daily_metrics_export(fct, synced_at))
     targets = [
         (profiles, export.CUSTOMER_PROFILES_TABLE, export.CUSTOMER_PROFILES_KEY),
         (metrics, export.DAILY_METRICS_TABLE, export.DAILY_METRICS_KEY),
@@ -154,8 +163,8 @@ def sync_native(
     target, login = jdbc_target(url or database_url())
     written = {}
     for df, table in [
-        (export.native_copy(dim, synced_at), export.CUSTOMER_PROFILES_TABLE),
-        (export.native_copy(fct, synced_at), export.DAILY_METRICS_TABLE),
+        (stored_once(export.native_copy(dim, synced_at)), export.CUSTOMER_PROFILES_TABLE),
+        (stored_once(export.native_copy(fct, synced_at)), export.DAILY_METRICS_TABLE),
     ]:
         write_jdbc(df, target, table, {**login, **(properties or {})})
         written[table] = df.count()
