@@ -67,7 +67,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document of the mix."""
+    """Token ids of each document of the mix; none for a null or empty text, repeated rows each."""
     return encode(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken")).withColumn("n_tokens", F.size("ids"))
 
 

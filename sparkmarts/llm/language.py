@@ -108,7 +108,11 @@ def classify(text: str | None, profiles: Profiles, size: int = 400) -> tuple[str
 
 
 def identify(docs: DataFrame, profiles: Profiles, keep: tuple[str, ...] = ("doc_id",), size: int = 400) -> DataFrame:
-    """The columns in ``keep``, with ``lang_pred`` and ``score`` (0 to 1) for each row's whole text."""
+    """The columns in ``keep``, with ``lang_pred`` and ``score`` (0 to 1) for each row's whole text.
+
+    A text that is null, empty or without letters is ``und`` with score 0;
+    repeated rows are identified each.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -137,7 +137,10 @@ def _descend(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, high for good) of the whole text of each row."""
+    """``doc_id`` and ``score`` (0 to 1, high for good) of the whole text of each row.
+
+    A null text scores like an empty one; repeated rows are scored each.
+    """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     return map_rows(
         docs, lambda doc_id, text: {"doc_id": doc_id, "score": model.score(text)}, "doc_id long, score double"
