@@ -25,7 +25,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, spare_b
     per input row: ``doc_id``, ``fingerprint`` (16 hex digits) and
     ``component_id``, the smallest doc_id reachable over links.  A text without
     words, or null, has fingerprint zero and links like any other.  Rows that
-    share a doc_id are linked only if their fingerprints are.  Null doc_ids
+    share a doc_id bring the groups of their fingerprints together.  Null doc_ids
     never name a component that has another id.
 
     Equal fingerprints are collapsed first.  The 64 bits are cut into
