@@ -25,10 +25,12 @@ from sparkmarts.operators.merge import high_water_mark, upsert
 from sparkmarts.operators.merge import incremental_rows as pick_incremental_rows
 from sparkmarts.operators.merge import sync_columns as align_columns
 from sparkmarts.plans import (
+    baskets,
     cdc,
     cohorts,
     customer_history,
     customer_profile,
+    daily_sales_runs,
     dashboard,
     export,
     incremental,
@@ -41,12 +43,14 @@ from sparkmarts.plans import (
     quarantine,
     reporting_history,
     reports,
+    segments,
     staging,
 )
 from sparkmarts.sources.catalog import publish_table, publish_view, read_table
 from sparkmarts.sources.files import read_lake, read_raw, source_path, text_slice, write_lake
 from sparkmarts.streaming.cdc_stream import run_cdc_stream
 from sparkmarts.streaming.incremental_stream import run_incremental_stream
+from sparkmarts.streaming.order_flow_stream import run_order_flow_stream
 from sparkmarts.workspace import Workspace
 
 # The shipped data set's clock: "now" for the future-order check and the
@@ -163,6 +167,21 @@ def category_gross_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.category_gross_revenue(_lines(spark, source_dir))
 
 
+def fct_daily_sales_incremental(
+    spark: SparkSession, source_dir: str, runs: Sequence[str] | None = None, store: str | None = None
+) -> DataFrame:
+    """The daily sales fact after a run each month start (or at each time of
+    ``runs``), with the run that last changed each row.  The last run sees every
+    landed order.  With a storage root, the runs continue the table stored there."""
+    runs = runs or incremental.monthly_cutoffs(REPLAY_FIRST_CUTOFF, LAST_REPORT)
+    ws = Workspace.for_run(spark, "daily_sales_runs", store)
+    table = daily_sales_runs.daily_sales_table(spark, source_dir, runs[-1])
+    recorded = nightly.NightlyRuns(spark, [table], ws.root, ws.database(spark))
+    for until in runs:
+        recorded.run(until)
+    return recorded.table(table).read().select(*daily_sales_runs.COLUMNS)
+
+
 def approx_daily_category_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily fact with sketched distinct order counts."""
     return marts.approx_daily_category_orders(_orders(spark, source_dir), _lines(spark, source_dir))
@@ -197,6 +216,19 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return cohorts.customer_cohort_retention(incremental.full_reload(_orders_landed(spark, source_dir)))
 
 
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each buying customer's scores for how recently, how often and for how
+    much they bought."""
+    ws = Workspace.for_run(spark, "customer_rfm_scores")
+    buyers = segments.buying_customers(incremental.full_reload(_orders_landed(spark, source_dir)))
+    return segments.customer_rfm_scores(publish_table(buyers, f"{ws.database(spark)}.buyers", ws.path("tables")))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than chance."""
+    return baskets.products_bought_together(_lines(spark, source_dir))
+
+
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline numbers: customers, completed revenue, orders and mean lifetime spend."""
     return reports.kpi_summary(_dim(spark, source_dir))
@@ -468,6 +500,19 @@ def cdc_current_orders_stream(spark: SparkSession, source_dir: str, store: str |
     )
 
 
+def order_flow_stream(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """The change log consumed as a stream into a table of order traffic by hour."""
+    ws = Workspace.for_run(spark, "order_flow", store)
+    return run_order_flow_stream(
+        spark,
+        _stream_glob(source_dir, "order_change_log"),
+        f"{ws.database(spark)}.order_flow",
+        ws.path("checkpoint"),
+        ws.path("tables"),
+        changes_path=ws.path("changes"),
+    )
+
+
 # ---------------------------------------------------------------- incremental
 
 
@@ -596,6 +641,14 @@ def customers_history_backfill(spark: SparkSession, source_dir: str) -> DataFram
     return store.replace(_history_in_one_pass(spark, source_dir))
 
 
+def customers_history_audit_stored(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Versions where the stored customer history ``table`` differs from one
+    rebuilt from all extracts.  Only reads that table."""
+    ws = Workspace.for_run(spark, "history_audit")
+    rebuilt = publish_table(_history_in_one_pass(spark, source_dir), f"{ws.database(spark)}.rebuilt", ws.path("tables"))
+    return customer_history.stored_history_audit(rebuilt, read_table(spark, table))
+
+
 def scd2_snapshot_step(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history after the first two extracts."""
     return _history(spark, source_dir, runs=2)

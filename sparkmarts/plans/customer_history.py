@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.scalars import completed_only, total, ts_literal
+from sparkmarts.operators.audit import compare_stored
 from sparkmarts.operators.history import (
     VALID_FROM,
     VALID_TO,
@@ -127,6 +128,28 @@ def continue_history(spark: SparkSession, table: str, extracts: DataFrame, locat
     return history
 
 
+def stored_history_audit(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """Versions where a stored history differs from one rebuilt from all
+    extracts: ``repeated`` (stored more than once), ``missing`` (only rebuilt),
+    ``extra`` (only stored) or ``changed`` (any other column differs, NULL equals
+    NULL).  ``rebuilt`` should be stored too; see ``compare_stored``."""
+    problem = (
+        F.when(F.col("_rows") > 1, "repeated")
+        .when(F.col("_stored").isNull(), "missing")
+        .when(F.col("_full").isNull(), "extra")
+        .when(~F.col("_full").eqNullSafe(F.col("_stored")), "changed")
+    )
+    month = F.date_format(VALID_FROM, "yyyy-MM")
+    rows = compare_stored(rebuilt.select(*HISTORY_COLUMNS), stored, [*KEY, VALID_FROM], month).select(
+        *KEY,
+        VALID_FROM,
+        problem.alias("problem"),
+        F.when(F.col("_rows") == 1, F.col(f"_stored.{VALID_TO}")).alias("valid_to_stored"),
+        F.col(f"_full.{VALID_TO}").alias("valid_to_rebuilt"),
+    )
+    return rows.where(F.col("problem").isNotNull())
+
+
 def country_at_order(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Each staged order row with the customer's country as it was at the
     order time (NULL when no version matches)."""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmarts.functions.scalars import ts_literal
+from sparkmarts.operators.audit import compare_stored
 from sparkmarts.operators.latest import latest_per_key
 from sparkmarts.operators.merge import EPOCH, incremental_rows, sync_columns, upsert
 from sparkmarts.plans.staging import STG_ORDERS_COLUMNS
@@ -181,33 +182,11 @@ def gap_audit(full: DataFrame, incremental: DataFrame) -> DataFrame:
     ).where(F.col("gap").isNotNull())
 
 
-def _differing_months(full: DataFrame, stored: DataFrame) -> DataFrame:
-    """Order months whose rows differ, by row count and sum of row hashes."""
-
-    def sums(rows: DataFrame, side: str) -> DataFrame:
-        hashes = F.sum(F.xxhash64(*STG_ORDERS_COLUMNS).cast("decimal(38,0)"))
-        return rows.groupBy(order_month().alias(f"_{side}")).agg(F.struct(F.count(F.lit(1)), hashes).alias(f"_{side}_sums"))
-
-    joined = sums(full, "full").join(sums(stored, "stored"), F.col("_full").eqNullSafe(F.col("_stored")), "full_outer")
-    differ = joined.where(~F.col("_full_sums").eqNullSafe(F.col("_stored_sums")))
-    return differ.select(F.coalesce("_full", "_stored").alias("_month"))
-
-
 def stored_audit(full: DataFrame, stored: DataFrame) -> DataFrame:
     """Orders where a stored table differs from a full reload: ``repeated``
     (stored more than once), ``unknown`` (only stored), ``missing`` (only in the
-    reload) or ``stale`` (other values, NULL equals NULL).
-
-    Months whose checksums agree hold the same rows.  Only orders found in
-    other months, on either side, are compared row by row.  Both tables are read
-    several times, so ``full`` should be stored too.
-    """
-    full, stored = full.select(*STG_ORDERS_COLUMNS), stored.select(*STG_ORDERS_COLUMNS)
-    months = _differing_months(full, stored)
-    suspects = full.unionByName(stored).join(months, order_month().eqNullSafe(F.col("_month")), "left_semi").select(*KEY).distinct()
-    values = F.struct(*[c for c in STG_ORDERS_COLUMNS if c not in KEY])
-    f = full.join(suspects, KEY, "left_semi").select(*KEY, values.alias("_full"))
-    s = stored.join(suspects, KEY, "left_semi").groupBy(*KEY).agg(F.min(values).alias("_stored"), F.count(F.lit(1)).alias("_rows"))
+    reload) or ``stale`` (other values, NULL equals NULL).  ``full`` should be
+    stored too; see ``compare_stored``."""
     gap = (
         F.when(F.col("_rows") > 1, "repeated")
         .when(F.col("_full").isNull(), "unknown")
@@ -215,7 +194,7 @@ def stored_audit(full: DataFrame, stored: DataFrame) -> DataFrame:
         .when(~F.col("_full").eqNullSafe(F.col("_stored")), "stale")
     )
     once = F.when(F.col("_rows") == 1, F.col("_stored.status"))
-    rows = f.join(s, KEY, "full_outer").select(
+    rows = compare_stored(full.select(*STG_ORDERS_COLUMNS), stored, KEY, order_month()).select(
         *KEY, gap.alias("gap"), F.col("_full.status").alias("status_full"), once.alias("status_stored")
     )
     return rows.where(F.col("gap").isNotNull())

@@ -17,13 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmarts.operators.merge import upsert
 from sparkmarts.plans.cdc import EVENT_COLUMNS, EVENT_ORDER, current_state_columns
 from sparkmarts.sources.partitioned import PartitionedTable
 from sparkmarts.sources.schemas import ORDER_CHANGE_LOG
-
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from sparkmarts.streaming.keyed_stream import run_keyed_stream
 
 
 def latest_events_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,48 +51,8 @@ def run_cdc_stream(
     as a feed, one ``batch_id`` partition per batch, for consumers that want
     the changes rather than the state; the merge then reads its increment from
     that partition.  A replayed batch overwrites its own partition only."""
-    changed = latest_events_stream(spark, source_path, max_files_per_trigger)
     store = PartitionedTable(
         spark, table, location_root, F.date_format("last_modified_at", "yyyy-MM"), ["order_id"]
     )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = current_state_columns(batch)
-        stored_rows = changes_path is not None
-        if stored_rows:
-            (
-                rows.withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(changes_path)
-            )
-            rows = changes_feed(spark, changes_path).where(F.col("batch_id") == batch_id).drop("batch_id")
-        if store.exists():
-            store.merge(rows, lambda stored, increment: upsert(stored, increment, ["order_id"]), stored_rows)
-        elif batch_id:
-            raise RuntimeError(f"{table} is gone, though the checkpoint has seen earlier files; start both anew")
-        else:
-            store.replace(rows)
-
-    # One state row per order, kept on disk rather than on the heap.  The query
-    # copies the session's settings as it starts.
-    provider = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
-    try:
-        query = (
-            changed.writeStream.outputMode("update")
-            .foreachBatch(merge)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        spark.conf.set(STATE_PROVIDER, provider)
-    query.awaitTermination()
-    return store.read()
-
-
-def changes_feed(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The changed orders of every micro-batch so far, with their batch_id."""
-    return spark.read.option("basePath", changes_path).parquet(changes_path)
+    changed = latest_events_stream(spark, source_path, max_files_per_trigger)
+    return run_keyed_stream(changed, store, checkpoint, current_state_columns, changes_path)

@@ -13,8 +13,10 @@ from sparkmarts.operators.merge import incremental_rows, sync_columns, upsert
 from sparkmarts.plans import cdc, incremental, staging
 from sparkmarts.plans.customer_history import build_history, history_from_extracts, snapshot_run
 from sparkmarts.sources.schemas import CUSTOMER_EXTRACTS, ORDER_CHANGE_LOG, SHOP_ORDERS
-from sparkmarts.streaming.cdc_stream import changes_feed, run_cdc_stream
+from sparkmarts.streaming.cdc_stream import run_cdc_stream
 from sparkmarts.streaming.incremental_stream import run_incremental_stream
+from sparkmarts.streaming.keyed_stream import changes_feed
+from sparkmarts.streaming.order_flow_stream import run_order_flow_stream
 from sparkmarts.workspace import Workspace
 
 

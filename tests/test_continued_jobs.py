@@ -7,7 +7,7 @@ from sparkmarts import jobs
 from sparkmarts.operators.history import point_in_time_join, scd2_from_snapshots
 from sparkmarts.plans.customer_history import history_from_extracts
 from sparkmarts.sources.schemas import ORDER_CHANGE_LOG
-from sparkmarts.streaming.cdc_stream import changes_feed
+from sparkmarts.streaming.keyed_stream import changes_feed
 
 
 def rows_of(df):
