@@ -33,15 +33,16 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, spare_b
     ``spare_blocks`` of them, so joining on every choice of that many blocks
     finds all close pairs while random ones rarely meet.  In each bucket the
     distance is verified, and only a spanning forest of the links leaves the
-    task, never all pairs.
+    task, never all pairs.  Tables of fingerprints are joined by shuffles; broadcast,
+    each would pass through the driver's memory.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     prints = saved(map_rows(docs, _fingerprint(shingle), "doc_id long, bits long"), "simhash")
     distinct = per_key(prints, "bits", F.min("doc_id").alias("first"))
     groups = connected_components(close_pairs(distinct.where("first IS NOT NULL"), max_bits, spare_blocks))
-    named = distinct.join(groups, F.col("first") == F.col("node"), "left")
+    named = distinct.join(groups.hint("merge"), F.col("first") == F.col("node"), "left")
     named = named.select("bits", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(named, "bits").select(
+    return prints.join(named.hint("merge"), "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -78,7 +79,7 @@ def close_pairs(prints: DataFrame, max_bits: int, spare_blocks: int) -> DataFram
 
     sizes = per_key(keyed, "bucket", F.count("*").alias("n")).where("n > 1")
     pieces = F.ceil(F.col("n") / PIECE)
-    shared = keyed.join(sizes, "bucket").withColumn("piece", F.pmod(F.xxhash64("bits"), pieces))
+    shared = keyed.join(sizes.hint("merge"), "bucket").withColumn("piece", F.pmod(F.xxhash64("bits"), pieces))
     other = F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)).alias("other")
     tiles = shared.select("bucket", "bits", "first", "piece", other)
     tiles = tiles.select("bucket", F.least("piece", "other").alias("x"), F.greatest("piece", "other").alias("y"), "piece", "bits", "first")
