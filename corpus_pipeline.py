@@ -40,7 +40,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """
     groups = simhash_groups(docs, shingle=4, max_bits=4)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.union(docs.where("doc_id IS NULL")).select(*COLUMNS)
 
 

@@ -218,3 +218,10 @@ def test_pipeline_stages(spark, corpus):
     encoding = byte_bpe.encoder(jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     tokens = {r.doc_id: r.ids for r in pipeline.token_ids(spark, docs, folder).collect()}
     assert all(tokens[r[0]] == encoding.encode_ordinary(r[1] or "") for r in rows)
+
+
+def test_the_first_of_each_group_is_not_found_by_a_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"made up text {i // 2}", "en", "a", 14) for i in range(6)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = pipeline.one_of_each_group(spark, docs, "")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert {0, 2, 4} >= {r.doc_id for r in kept.collect()} >= {0}
