@@ -244,3 +244,11 @@ def test_report_labels(spark):
     df = spark.createDataFrame([("DE", "2026-03-01 10:00:00"), ("", ""), (None, None)], "country string, at string")
     found = df.select(text_label("country"), date_label("at"), date_label(df.at.try_cast("timestamp_ntz"))).collect()
     assert [tuple(r) for r in found] == [("DE", "2026-03-01", "2026-03-01"), ("N/A", "-", "-"), ("N/A", "-", "-")]
+
+
+def test_order_lines_spread_over_all_shuffle_tasks(spark):
+    orders = spark.createDataFrame([(i, "2026-01-01", "completed") for i in range(50)], "order_id long, order_date string, status string")
+    items = spark.createDataFrame([(i, "Toys", 1, 2) for i in range(50)], "order_id long, category string, quantity long, subtotal int")
+    pairs = marts.order_line_pairs(orders.hint("merge"), items)
+    assert pairs.count() == 50
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
