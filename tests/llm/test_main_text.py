@@ -73,6 +73,22 @@ def test_a_copy_beside_a_page_deletes_nothing_of_its_own():
     assert list(own_lines([page])) == [page]
 
 
+def test_neighbours_tell_a_page_s_articles_from_the_site_s(spark):
+    def page(i):
+        return f"<nav>Menu {i}</nav><article><h2>Editor's choice</h2>Buy a kite</article><article>Page {i}<p>says {i * i}<p>The end</article>"
+
+    rows = [(f"http://a.example/{i:03}", page(i)) for i in range(40)]
+    # Near copies on another host: one line differs, and all else stays.
+    rows += [("http://b.example/" + x, f"<article>One<p>Two<p>{x}</article><article>More</article>") for x in "abcd"]
+    found = texts(spark, rows)
+    assert found == [f"Page {i} says {i * i} The end" for i in range(40)] + [f"One Two {x} More" for x in "abcd"]
+
+
+def test_an_open_button_does_not_hide_the_line_around_it():
+    assert page_lines("<p>before<button>press<p>after")[1] == ["before", "after"]
+    assert page_lines("<article>one <b class=share>tell</b> two<p>three</article>") == (True, ["one two", "three"])
+
+
 def test_job_returns_every_page(spark, odd_dir):
     found = jobs.main_texts(spark, odd_dir)
     assert found.columns == ["page_id", "url", "text", "n_chars"]
