@@ -252,3 +252,12 @@ def test_order_lines_spread_over_all_shuffle_tasks(spark):
     pairs = marts.order_line_pairs(orders.hint("merge"), items)
     assert pairs.count() == 50
     assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_more_order_lines_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(marts, "LINES_PER_TASK", 5)
+    orders = spark.createDataFrame([(i, "2026-01-01", "completed") for i in range(100)], "order_id long, order_date string, status string")
+    items = spark.createDataFrame([(i, "Toys", 1, 2) for i in range(100)], "order_id long, category string, quantity long, subtotal int")
+    pairs = marts.order_line_pairs(orders.hint("merge"), items)
+    assert pairs.count() == 100
+    assert pairs.rdd.getNumPartitions() == 20
