@@ -7,8 +7,6 @@ run.  ``plans.nightly`` keeps the record that makes a broken run repeatable.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +43,7 @@ def daily_sales_table(spark: SparkSession, source_dir: str, last_run: str) -> Ni
         if days is not None:
             stored = store.read_only(sorted({f"{day:%Y-%m}" for day in days}))
             fact = _differing(fact, stored)
-        # The caller reads the rows more than once.
-        path = f"{store.root}/recomputed/{uuid.uuid4().hex}"
-        fact.withColumn("changed_at", ts_literal(until)).write.parquet(path)
-        return spark.read.parquet(path)
+        return fact.withColumn("changed_at", ts_literal(until))
 
     month = F.date_format("order_day", "yyyy-MM")
     return NightlyTable("fct_daily_sales", ["order_day", CATEGORY_KEY], month, rows, keys_move=False)
