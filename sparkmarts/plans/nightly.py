@@ -93,11 +93,6 @@ class NightlyRuns:
         """Writes the changes of a run and notes them before the table is touched."""
         rows = table.rows(store, str(before["run_at"]) if before else None, until)
         path = f"{self.root}/changes/{table.name}/{uuid.uuid4().hex}"
-        if before:
-            # Finding the partitions that hold their keys and comparing them both read these rows.
-            found = f"{self.root}/found/{table.name}/{uuid.uuid4().hex}"
-            rows.write.parquet(found)
-            rows = self.spark.read.parquet(found)
         changed_rows(store.holding(rows) if before else None, rows, table.keys).write.parquet(path)
         added, size = self.spark.read.parquet(path).agg(F.count_if("_new"), F.count(F.lit(1))).first()
         total = added + (before["rows_total"] if before else 0)
