@@ -21,6 +21,7 @@ from sparkmarts.operators.checks import (
     check_unique,
     null_counts,
 )
+from sparkmarts.operators.tasks import task_count
 
 # Statuses an order may have in the landing table.
 ACCEPTED_STATUSES = ("completed", "returned", "cancelled")
@@ -28,6 +29,9 @@ ACCEPTED_STATUSES = ("completed", "returned", "cancelled")
 # How far ahead of "now" an order date may lie before it counts as future.
 FUTURE_TOLERANCE = "INTERVAL 1 HOUR"
 
+# Rows of a relation that one task checks for repeated keys or missing parents.
+ROWS_PER_TASK = 1_000_000
+
 STAGING = ("stg_customers", "stg_orders", "stg_order_items")
 MARTS = ("dim_customers", "fct_daily_sales")
 
@@ -151,18 +155,22 @@ def assertion_failures(
     otherwise.  The declarations default to the shop warehouse's; pass your
     own to check other relations the same way.  Uniqueness and row-level
     assertions of one relation share a single pass: counts per key value, then
-    their totals."""
+    their totals.  Relations with keys are counted first, so that the tasks which
+    hold their keys grow in number, not in size."""
     not_null = NOT_NULL if not_null is None else not_null
     unique = UNIQUE if unique is None else unique
     relationships = RELATIONSHIPS if relationships is None else relationships
     rows = row_assertions(now) if row_checks is None else row_checks
+    keyed = {*unique, *(child for child, *_ in relationships)}
+    tasks = {rel: task_count(df, ROWS_PER_TASK) for rel, df in relations.items() if rel in keyed}
     parts: list[DataFrame] = []
     for rel, df in relations.items():
         counts = {f"not_null_{c}": F.count_if(F.col(c).isNull()) for c in not_null.get(rel, [])}
         counts.update({name: F.count_if(cond) for name, cond in rows.get(rel, {}).items()})
         if rel in unique:
             key = unique[rel]
-            df = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), *[agg.alias(name) for name, agg in counts.items()])
+            df = df.repartition(tasks[rel], key).groupBy(key)
+            df = df.agg(F.count(F.lit(1)).alias("_rows"), *[agg.alias(name) for name, agg in counts.items()])
             counts = {name: F.coalesce(F.sum(name), F.lit(0)) for name in counts}
             counts[f"unique_{key}"] = F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1))
         if counts:
@@ -174,7 +182,9 @@ def assertion_failures(
             )
     for child, col, parent, field in relationships:
         if child in relations and parent in relations:
-            orphans = check_relationship(relations[child], col, relations[parent], field)
+            # The join takes its number of tasks from the parents.
+            parents = relations[parent].repartition(tasks[child], field)
+            orphans = check_relationship(relations[child], col, parents, field)
             parts.append(
                 orphans.agg(
                     F.lit(child).alias("relation"),

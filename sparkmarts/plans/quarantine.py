@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmarts.operators.tasks import task_count
 from sparkmarts.plans import pipeline, quality, staging
 from sparkmarts.plans.incremental import latest_landing
 from sparkmarts.sources.catalog import publish_table
 from sparkmarts.sources.files import read_raw
 
 REASON = "reason"
+# Orders or order lines that one task searches for copies.
+ROWS_PER_TASK = 500_000
 ROW_KEYS = {"stg_customers": "customer_id", "stg_orders": "order_id", "stg_order_items": "order_item_id"}
 
 
@@ -52,8 +55,11 @@ def judged_orders(orders: DataFrame, customers: DataFrame, now: str) -> DataFram
 
 
 def judged_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct staged order lines with the reason to reject them."""
-    rows = lines.distinct()
+    """Distinct staged order lines with the reason to reject them.
+
+    Copies of a line share its order_id, so one shuffle on it serves both the
+    search for copies and the join with the orders."""
+    rows = lines.repartition(task_count(lines, ROWS_PER_TASK), "order_id").distinct()
     joined = rows.join(_parents(orders, "order_id"), F.col("order_id") == F.col("_parent"), "left")
     positive = (F.col("unit_price") > 0) & (F.col("quantity") > 0) & (F.col("subtotal") > 0)
     reason = _first(
@@ -96,7 +102,9 @@ def refresh_with_quarantine(
 
     raw = {name: read_raw(spark, source_dir, name) for name in ("shop_customers", "shop_orders", "shop_order_lines")}
     customers = stored("stg_customers", judged_customers(staging.stg_customers(raw["shop_customers"])))
-    orders = latest_landing(staging.stg_orders_landed(raw["shop_orders"])).select(*staging.STG_ORDERS_COLUMNS)
+    landed = staging.stg_orders_landed(raw["shop_orders"])
+    landed = landed.repartition(task_count(landed, ROWS_PER_TASK), "order_id")
+    orders = latest_landing(landed).select(*staging.STG_ORDERS_COLUMNS)
     orders = stored("stg_orders", judged_orders(orders, customers, now))
     lines = stored("stg_order_items", judged_lines(staging.stg_order_items(raw["shop_order_lines"]), orders))
     judged = {"stg_customers": customers, "stg_orders": orders, "stg_order_items": lines}

@@ -1,6 +1,7 @@
 """Jobs that keep tables between runs or work on stored ones.  All rows are made up for the tests."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkmarts import jobs
 from sparkmarts.operators.changes import keyed_changes
 from sparkmarts.operators.history import periods_from_events
-from sparkmarts.plans import dashboard, order_sketches
+from sparkmarts.plans import dashboard, order_sketches, quality, quarantine
 from sparkmarts.plans.incremental import stored_audit
 from sparkmarts.plans.nightly import NightlyRuns, NightlyTable
 from sparkmarts.sources.catalog import publish_table, switch_tables
@@ -161,6 +162,24 @@ def test_quarantine_publishes_marts_that_pass_every_check(spark, odd_dir):
     assert dim.count() == dim.where("email IS NOT NULL").select("customer_id").distinct().count() > 0
 
 
+def test_more_rows_to_judge_take_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(quarantine, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 5)
+    orders = spark.createDataFrame([(i, None) for i in range(99)], "order_id long, reason string")
+    columns = "order_item_id long, order_id long, unit_price int, quantity int, subtotal int, category string"
+    lines = spark.createDataFrame([(i, i, 1, 1, 1, "Toys") for i in range(100)] * 2, columns)
+    judged = quarantine.judged_lines(lines, orders.hint("merge"))
+    assert judged.count() == 100 and judged.where("reason = 'unknown_order'").count() == 1
+    assert judged.rdd.getNumPartitions() == 20
+    relations = {"stg_orders": orders.hint("merge"), "stg_order_items": lines}
+    link = [("stg_order_items", "order_id", "stg_orders", "order_id")]
+    found = quality.assertion_failures(relations, "", {}, {"stg_order_items": "order_item_id"}, link, {})
+    assert {r.check_name: r.failures for r in found.collect()} == {"unique_order_item_id": 100, "relationships_order_id": 2}
+    found.explain()
+    plan = capsys.readouterr().out
+    assert all(re.search(rf"hashpartitioning\({key}#\d+L?, 40\)", plan) for key in ("order_item_id", "order_id"))
+
+
 def test_audit_finds_rows_changed_by_hand(spark):
     schema = "order_id long, customer_id long, order_date timestamp_ntz, status string, total_amount decimal(10,2)"
 
